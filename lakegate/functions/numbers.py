@@ -46,3 +46,10 @@ def truncated_value(c: Column) -> Column:
 def truncated(c: Column) -> Column:
     """Numeric text rounded toward zero as INT; NULL if not numeric or outside INT."""
     return F.when(is_numeric(c), _integer_text(c).try_cast("int"))
+
+
+def as_decimal(c: Column, precision: int = 38, scale: int = 18) -> Column:
+    """Numeric text as an exact DECIMAL, for arithmetic that must not round (grid cells)."""
+    t = _text(c)
+    body = F.concat(F.regexp_extract(t, NUMERIC_PATTERN, 1), F.regexp_extract(t, NUMERIC_PATTERN, 2))
+    return F.when(is_numeric(t), body.try_cast(f"decimal({precision},{scale})"))
