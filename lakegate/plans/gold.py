@@ -85,3 +85,8 @@ def _positions_by_rank(stored: DataFrame) -> DataFrame:
 
     w = Window.orderBy(*cases_order())
     return stored.select(F.row_number().over(w).cast("long").alias("position"), "modalidad", "total_casos")
+
+
+def cases_by_modality_order(counts: DataFrame) -> DataFrame:
+    """Counts per modality in ranking order."""
+    return counts.orderBy(*cases_order())
