@@ -66,13 +66,16 @@ def clean_cells(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS, columns: Seq
 
 
 def all_null(columns: Sequence[str]) -> Column:
-    """True when every named cell is NULL."""
-    return F.coalesce(*[quoted(c) for c in columns]).isNull() if len(columns) > 1 else quoted(columns[0]).isNull()
+    """True when every named cell is NULL (any column types)."""
+    cond = quoted(columns[0]).isNull()
+    for c in columns[1:]:
+        cond = cond & quoted(c).isNull()
+    return cond
 
 
 def drop_empty_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop a row only when every cell (of ``columns``) is NULL."""
-    return df.na.drop(how="all", subset=list(columns) if columns else None)
+    return df.where(~all_null(list(columns) if columns else df.columns))
 
 
 def normalized_name(name: str) -> str:
