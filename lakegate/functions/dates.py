@@ -18,24 +18,26 @@ LEADING_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})"
 LEADING_DMY_DATE = r"^(\d{2})/(\d{2})/(\d{4})"
 
 
-def _date_from(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    text = F.concat_ws(
-        "-",
-        F.regexp_extract(c, pattern, y),
-        F.regexp_extract(c, pattern, m),
-        F.regexp_extract(c, pattern, d),
-    )
+def _date_from(c: Column, pattern: str, y: tuple[int, int], m: tuple[int, int], d: tuple[int, int]) -> Column:
+    """DATE built from fixed character positions once ``pattern`` has fixed the shape."""
+    text = F.concat_ws("-", F.substring(c, *y), F.substring(c, *m), F.substring(c, *d))
     return F.when(c.rlike(pattern), text.try_cast("date"))
 
 
+# Character positions (start, length) of year, month and day in each written shape.
+YMD = ((1, 4), (6, 2), (9, 2))
+COMPACT = ((1, 4), (5, 2), (7, 2))
+DMY = ((7, 4), (4, 2), (1, 2))
+
+
 def iso_date(c: Column) -> Column:
     """DATE of a valid 'YYYY-MM-DD' cell, else NULL."""
-    return _date_from(c, ISO_DATE, 1, 2, 3)
+    return _date_from(c, ISO_DATE, *YMD)
 
 
 def compact_date(c: Column) -> Column:
     """DATE of a valid 'YYYYMMDD' cell, else NULL."""
-    return _date_from(c, COMPACT_DATE, 1, 2, 3)
+    return _date_from(c, COMPACT_DATE, *COMPACT)
 
 
 def iso_datetime(c: Column) -> Column:
@@ -56,7 +58,7 @@ def incident_timestamp(c: Column) -> Column:
 
 def incident_date(c: Column) -> Column:
     """DATE of a valid leading 'YYYY-MM-DD' or 'DD/MM/YYYY'; anything may follow."""
-    return F.coalesce(_date_from(c, LEADING_ISO_DATE, 1, 2, 3), _date_from(c, LEADING_DMY_DATE, 3, 2, 1))
+    return F.coalesce(_date_from(c, LEADING_ISO_DATE, *YMD), _date_from(c, LEADING_DMY_DATE, *DMY))
 
 
 def ingestion_date(c: Column) -> Column:
@@ -87,6 +89,6 @@ def date_shape(c: Column) -> Column:
         .when(iso_date(c).isNotNull(), "iso_date")
         .when(compact_date(c).isNotNull(), "compact_date")
         .when(dmy_time(c).isNotNull(), "dmy_time")
-        .when(c.rlike(LEADING_ISO_DATE) & _date_from(c, LEADING_ISO_DATE, 1, 2, 3).isNull(), "invalid_iso")
+        .when(c.rlike(LEADING_ISO_DATE) & _date_from(c, LEADING_ISO_DATE, *YMD).isNull(), "invalid_iso")
         .otherwise("other")
     )

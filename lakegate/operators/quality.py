@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakegate.functions.numbers import is_numeric, truncated_value
+from lakegate.functions.numbers import is_numeric_body, numeric_body, truncated_value_from_body
 from lakegate.operators.cleaning import quoted
 
 REPORT_SCHEMA = T.StructType(
@@ -100,18 +100,22 @@ class Rule:
         return 1.0 if self.mostly is None else float(self.mostly)
 
     # -- per-cell predicates -------------------------------------------------
-    def out_of_range(self, c: Column) -> Column:
-        """For ``between``: numeric text whose truncated value lies outside the bounds."""
-        v = truncated_value(c)
+    def out_of_range(self, body: Column) -> Column:
+        """For ``between``: numeric text (given as its parsed body) outside the bounds once truncated."""
+        v = truncated_value_from_body(body)
         outside = F.lit(False)
         if self.min_value is not None:
             outside = outside | (v < F.lit(float(self.min_value)))
         if self.max_value is not None:
             outside = outside | (v > F.lit(float(self.max_value)))
-        return is_numeric(c) & outside
+        return is_numeric_body(body) & outside
 
-    def breaks(self, c: Column) -> Column:
-        """True when the cell is unexpected under this rule (never NULL)."""
+    def breaks(self, c: Column, body: Column | None = None) -> Column:
+        """True when the cell is unexpected under this rule (never NULL).
+
+        ``body`` is the cell's parsed numeric text (:func:`numeric_body`), passed
+        when it was computed once for several rules.
+        """
         if self.kind == "not_null":
             return c.isNull()
         if self.kind == "regex":
@@ -119,9 +123,10 @@ class Rule:
         elif self.kind == "in_set":
             hit = c.isNotNull() & ~c.isin(*self.values)
         else:
-            hit = c.isNotNull() & self.out_of_range(c)
+            body = numeric_body(c) if body is None else body
+            hit = c.isNotNull() & self.out_of_range(body)
             if self.unparseable == "fail":
-                hit = hit | (c.isNotNull() & ~is_numeric(c))
+                hit = hit | (c.isNotNull() & ~is_numeric_body(body))
         return F.coalesce(hit, F.lit(False))
 
     # -- aggregate expressions -----------------------------------------------
@@ -146,9 +151,10 @@ class Rule:
         if self.column not in columns:
             return zero, zero, zero, F.lit(False), f"missing column: {self.column}"
         c = quoted(self.column)
+        body = F.col(numeric_alias(self.column)) if self.kind == "between" else None
         evaluated = F.count(F.lit(1)) if self.kind == "not_null" else F.count(c)
-        unexpected = F.count_if(self.breaks(c))
-        unparseable = F.count_if(c.isNotNull() & ~is_numeric(c)) if self.kind == "between" else zero
+        unexpected = F.count_if(self.breaks(c, body))
+        unparseable = F.count_if(c.isNotNull() & ~is_numeric_body(body)) if self.kind == "between" else zero
         ratio = F.try_divide((evaluated - unexpected).cast("double"), evaluated.cast("double"))
         success = (evaluated == 0) | F.coalesce(ratio >= F.lit(self.threshold), F.lit(False))
         return evaluated, unexpected, unparseable, success, None
@@ -211,18 +217,35 @@ def suite_from_table(rules: DataFrame, suite: str, unparseable: str = "ignore")
     return Suite(suite, tuple(out))
 
 
+def numeric_alias(column: str) -> str:
+    return f"__number_of_{column}"
+
+
+def _prepared(df: DataFrame, suite: Suite, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The columns the rules read, plus each range-checked column's numeric text parsed once."""
+    present = set(cols)
+    checked = sorted({r.column for r in suite.rules if r.is_row_level and r.column in present})
+    parsed = sorted({r.column for r in suite.rules if r.kind == "between" and r.column in present})
+    return df.select(
+        *[quoted(k) for k in keys],
+        *[quoted(c) for c in checked],
+        *[numeric_body(quoted(c)).alias(numeric_alias(c)) for c in parsed],
+    )
+
+
 def validate(df: DataFrame, suite: Suite, columns: Sequence[str] | None = None) -> DataFrame:
-    """One report row per rule, computed in a single aggregate over ``df``."""
+    """One report row per rule, computed in a single aggregate over one scan of ``df``."""
     cols = list(columns) if columns is not None else df.columns
     structs = [rule.report_struct(cols) for rule in suite.rules]
-    return df.agg(F.array(*structs).alias("_r")).select(F.inline("_r"))
+    return _prepared(df, suite, cols).agg(F.array(*structs).alias("_r")).select(F.inline("_r"))
 
 
 def validate_by(df: DataFrame, keys: Sequence[str], suite: Suite, columns: Sequence[str] | None = None) -> DataFrame:
     """The suite evaluated separately for every group of ``keys`` in one aggregate."""
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     structs = [rule.report_struct(cols) for rule in suite.rules]
-    return df.groupBy(*keys).agg(F.array(*structs).alias("_r")).select(*keys, F.inline("_r"))
+    prepared = _prepared(df, suite, cols, keys)
+    return prepared.groupBy(*[quoted(k) for k in keys]).agg(F.array(*structs).alias("_r")).select(*keys, F.inline("_r"))
 
 
 def verdict(report: DataFrame, suite_name: str) -> DataFrame:

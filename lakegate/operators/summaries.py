@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.functions.numbers import as_number, truncated_value
+from lakegate.functions.numbers import as_number, is_positive_whole, truncated_value
 from lakegate.operators.cleaning import quoted
 
 
@@ -26,6 +26,8 @@ def number(c: Column, truncate: bool = False) -> Column:
 
 def require_positive(df: DataFrame, column: str, truncate: bool = False) -> DataFrame:
     """Keep rows whose numeric text is above zero; non-numeric text is dropped."""
+    if truncate:
+        return df.where(is_positive_whole(quoted(column)))
     return df.where(number(quoted(column), truncate) > 0)
 
 

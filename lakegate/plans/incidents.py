@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.functions.numbers import as_number, truncated_value
+from lakegate.functions.numbers import as_number, is_positive_whole
 from lakegate.functions.text import NULL_TOKENS
 from lakegate.operators import cleaning
 from lakegate.operators.quality import Suite, suite_from_table
@@ -87,7 +87,11 @@ def with_landing(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def age_rows(silver_df: DataFrame) -> DataFrame:
-    """Silver rows counted for the mean age: sex present, age numeric and above 0 once truncated."""
-    return silver_df.where(F.col("sexo").isNotNull() & (truncated_value(F.col("edad")) > 0)).withColumn(
+    """Silver rows counted for the mean age: sex present, age numeric and above 0 once truncated.
+
+    Adds ``_edad``, the exact age.  The filter is a single pattern test, so it
+    stays cheap when the optimizer moves it below the deduplication.
+    """
+    return silver_df.where(F.col("sexo").isNotNull() & is_positive_whole(F.col("edad"))).withColumn(
         "_edad", as_number(F.col("edad"))
     )

@@ -95,3 +95,8 @@ def test_date_shapes(spark):
 def test_timestamps(spark):
     got = _eval(spark, ["2023-05-05T23:59:59", "2023-05-05T24:00:00", "05/05/2023 07:30", "31/02/2023 07:30"], dates.incident_timestamp)
     assert [str(v) if v else None for v in got] == ["2023-05-05 23:59:59", None, "2023-05-05 07:30:00", None]
+
+
+@pytest.mark.parametrize("raw,value,whole", NUMERIC_CASES + [("007", 7.0, 7), ("00", 0.0, 0), ("-0", 0.0, 0), ("+1.5", 1.5, 1)])
+def test_positive_whole_agrees_with_truncation(spark, raw, value, whole):
+    assert _eval(spark, [raw], numbers.is_positive_whole) == [whole is not None and whole > 0 or (value is not None and value >= 1)]
