@@ -70,21 +70,14 @@ def export_gold_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The aggregate runs in parallel; only the final, small result moves into one
     partition, is sorted there and written.  ``position`` is read back from the
-    stored order of that one file.
+    file itself: the row's index inside the single Parquet file, plus one.
     """
     path = fresh_dir(spark, "export_" + inc.GOLD_CASES)
     write_table(cases_by_modality(inc.silver(spark, tables_dir)), path, single_file=True, order_by=cases_order())
     stored = read_table(spark, path)
     return stored.select(
-        (F.monotonically_increasing_id() + 1).alias("position"), "modalidad", "total_casos"
-    ) if stored.rdd.getNumPartitions() == 1 else _positions_by_rank(stored)
-
-
-def _positions_by_rank(stored: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    w = Window.orderBy(*cases_order())
-    return stored.select(F.row_number().over(w).cast("long").alias("position"), "modalidad", "total_casos")
+        (F.col("_metadata.row_index") + 1).cast("long").alias("position"), "modalidad", "total_casos"
+    )
 
 
 def cases_by_modality_order(counts: DataFrame) -> DataFrame:
