@@ -294,3 +294,71 @@ def column_name_report(spark: SparkSession, names: list[str]) -> DataFrame:
         (i + 1, n, cleaning.normalized_name(n), cleaning.normalized_name(n) in clashes) for i, n in enumerate(names)
     ]
     return spark.createDataFrame(rows, "position int, original string, normalized string, collision boolean")
+
+
+def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every re-sent file, how its cases differ from the file it re-sends.
+
+    Both files' rows are cleaned per row and reduced to one content per case
+    number (the smallest distinct cleaned row without the load date, which
+    always differs between deliveries; a combinable aggregate), then the
+    two sides are lined up by case number with one grouping, never a join of
+    row pairs.  A case is added (only in the re-send), removed (only in the
+    original), changed or unchanged.
+    """
+    files = inc.manifest(spark, tables_dir)
+    pairs = files.where(F.col("replaces_file_id").isNotNull()).select(
+        F.col(inc.FILE_COLUMN).alias("_resend"), F.col("replaces_file_id").alias("_orig_id")
+    ).join(files.select(F.col("file_id").alias("_orig_id"), F.col(inc.FILE_COLUMN).alias("_orig")), "_orig_id")
+    rows = inc.cleaned_reports(spark, tables_dir).where(F.col("id_caso").isNotNull())
+    cols = [c for c in inc.bronze_columns(rows) if c not in ("id_caso", "fecha_ingestion")]
+    content = rows.groupBy(inc.FILE_COLUMN, "id_caso").agg(F.min(F.struct(*[quoted(c) for c in cols])).alias("_c"))
+    resend_side = content.join(pairs, content[inc.FILE_COLUMN] == pairs["_resend"]).select(
+        "_resend", "_orig", "id_caso", F.col("_c").alias("_new"), F.lit(None).alias("_old")
+    )
+    orig_side = content.join(pairs, content[inc.FILE_COLUMN] == pairs["_orig"]).select(
+        "_resend", "_orig", "id_caso", F.lit(None).alias("_new"), F.col("_c").alias("_old")
+    )
+    typ = content.schema["_c"].dataType
+    sides = resend_side.withColumn("_old", F.col("_old").cast(typ)).unionByName(orig_side.withColumn("_new", F.col("_new").cast(typ)))
+    per_case = sides.groupBy("_resend", "_orig", "id_caso").agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
+    status = (
+        F.when(F.col("_old").isNull(), "added")
+        .when(F.col("_new").isNull(), "removed")
+        .when(F.col("_new").eqNullSafe(F.col("_old")), "unchanged")
+        .otherwise("changed")
+    )
+    per_case = per_case.withColumn("_status", status)
+    out = per_case.groupBy("_resend", "_orig").agg(
+        F.count("_old").alias("original_cases"),
+        F.count("_new").alias("resent_cases"),
+        F.count_if(F.col("_status") == "added").alias("added"),
+        F.count_if(F.col("_status") == "removed").alias("removed"),
+        F.count_if(F.col("_status") == "changed").alias("changed"),
+        F.count_if(F.col("_status") == "unchanged").alias("unchanged"),
+    )
+    return pairs.select("_resend", "_orig").join(out, ["_resend", "_orig"], "left").select(
+        F.col("_resend").alias(inc.FILE_COLUMN),
+        F.col("_orig").alias("replaces_archivo"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("original_cases", "resent_cases", "added", "removed", "changed", "unchanged")],
+    )
+
+
+def barrio_code_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood codes written with more than one name in silver.
+
+    Per code: distinct names, rows, the most used name (ties by name) and its
+    share of the code's rows.  Counts per (code, name) are reduced before the
+    shuffle, so a code holding a large part of the data is one row per task.
+    """
+    s = inc.silver(spark, tables_dir).where(F.col("codigo_barrio").isNotNull() & F.col("barrio").isNotNull())
+    per_name = s.groupBy("codigo_barrio", "barrio").agg(F.count(F.lit(1)).alias("_n"))
+    per_code = per_name.groupBy("codigo_barrio").agg(
+        F.count(F.lit(1)).alias("names"),
+        F.sum("_n").cast("long").alias("rows"),
+        F.min_by("barrio", F.struct(-F.col("_n"), F.col("barrio"))).alias("main_name"),
+        F.max("_n").alias("_top"),
+    )
+    return per_code.where(F.col("names") > 1).select(
+        "codigo_barrio", F.col("names").cast("long"), "rows", "main_name", (F.col("_top") / F.col("rows")).alias("main_share")
+    )
