@@ -240,12 +240,23 @@ def validate(df: DataFrame, suite: Suite, columns: Sequence[str] | None = None)
     return _prepared(df, suite, cols).agg(F.array(*structs).alias("_r")).select(F.inline("_r"))
 
 
-def validate_by(df: DataFrame, keys: Sequence[str], suite: Suite, columns: Sequence[str] | None = None) -> DataFrame:
-    """The suite evaluated separately for every group of ``keys`` in one aggregate."""
+def validate_by(
+    df: DataFrame,
+    keys: Sequence[str],
+    suite: Suite,
+    columns: Sequence[str] | None = None,
+    rows_alias: str | None = None,
+) -> DataFrame:
+    """The suite evaluated separately for every group of ``keys`` in one aggregate.
+
+    ``rows_alias`` adds each group's row count under that name, from the same scan.
+    """
     cols = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     structs = [rule.report_struct(cols) for rule in suite.rules]
     prepared = _prepared(df, suite, cols, keys)
-    return prepared.groupBy(*[quoted(k) for k in keys]).agg(F.array(*structs).alias("_r")).select(*keys, F.inline("_r"))
+    extra = [F.count(F.lit(1)).alias(rows_alias)] if rows_alias else []
+    grouped = prepared.groupBy(*[quoted(k) for k in keys]).agg(F.array(*structs).alias("_r"), *extra)
+    return grouped.select(*keys, *([rows_alias] if rows_alias else []), F.inline("_r"))
 
 
 def verdict(report: DataFrame, suite_name: str) -> DataFrame:
@@ -259,9 +270,9 @@ def verdict(report: DataFrame, suite_name: str) -> DataFrame:
     )
 
 
-def verdict_by(report: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per-group verdict of a grouped report: keys, passed, failed_ids."""
-    return report.groupBy(*keys).agg(
+def verdict_by(report: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Per-group verdict of a grouped report: keys, passed, failed_ids (plus ``carry`` columns)."""
+    return report.groupBy(*keys, *carry).agg(
         F.coalesce(F.bool_and("success"), F.lit(True)).alias("passed"),
         F.array_sort(F.collect_list(F.when(~F.col("success"), F.col("rule_id")))).alias("failed_ids"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,57 +42,55 @@ def _raw_groups(bronze_df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column: cells trimmed, cells nulled as tokens, NULLs in silver; '*' sums and rows removed.
 
-    Raw rows are grouped once with their copy count (the only wide shuffle);
-    the deduplicated rows are then unpivoted to one row per cell and measured per
-    column, and the '*' row sums the (few) per-column rows.
+    Raw rows are grouped once with their copy count (the only shuffle).  Every
+    deduplicated row then gets 0/1 flags per column in a projection, and a single
+    aggregate sums them, so the aggregate itself only adds integer columns.
     """
     b = inc.bronze(spark, tables_dir)
     cols = b.columns
     empty = F.coalesce(*[text.nullify_token(F.trim(quoted(c))) for c in cols]).isNull()
-    flagged = b.withColumn("_empty", empty).groupBy(*[quoted(c) for c in cols], "_empty").agg(
+    groups = b.withColumn("_empty", empty).groupBy(*[quoted(c) for c in cols], "_empty").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                quoted(c).alias("value"),
-                F.trim(quoted(c)).alias("trimmed"),
-                text.nullify_token(F.trim(quoted(c))).alias("cleaned"),
-            )
-            for c in cols
+    flags = []
+    for i, c in enumerate(cols):
+        v = quoted(c)
+        cleaned = text.nullify_token(F.trim(v))
+        flags += [
+            (v.isNotNull() & (F.trim(v) != v)).cast("int").alias(f"t{i}"),
+            (v.isNotNull() & cleaned.isNull()).cast("int").alias(f"n{i}"),
+            (~F.col("_empty") & cleaned.isNull()).cast("int").alias(f"z{i}"),
         ]
+    marked = groups.select("_copies", (~F.col("_empty")).cast("int").alias("_kept"), *flags)
+    sums = marked.agg(
+        F.sum("_copies").alias("_bronze"),
+        F.sum("_kept").alias("_silver"),
+        *[F.sum(f"{k}{i}").alias(f"{k}{i}") for i in range(len(cols)) for k in "tnz"],
     )
-    long = flagged.select("_copies", "_empty", F.inline(pairs))
-    v, cleaned = F.col("value"), F.col("cleaned")
-    marks = long.select(
-        "column_name",
-        "_copies",
-        (~F.col("_empty")).alias("_kept"),
-        (v.isNotNull() & (F.col("trimmed") != v)).alias("_trimmed"),
-        (v.isNotNull() & cleaned.isNull()).alias("_nullified"),
-        (~F.col("_empty") & cleaned.isNull()).alias("_null"),
-    )
-    per_col = marks.groupBy("column_name").agg(
-        F.count_if("_trimmed").cast("long").alias("trimmed_cells"),
-        F.count_if("_nullified").cast("long").alias("nullified_cells"),
-        F.count_if("_null").cast("long").alias("null_cells"),
-        F.sum("_copies").cast("long").alias("_bronze"),
-        F.count_if("_kept").cast("long").alias("_silver"),
-    )
-    names = {c: cleaning.normalized_name(c) for c in cols}
-    detail = per_col.select(
-        F.coalesce(*[F.when(F.col("column_name") == c, F.lit(n)) for c, n in names.items()]).alias("column_name"),
-        "trimmed_cells", "nullified_cells", "null_cells", F.lit(0).cast("long").alias("rows_removed"),
-    )
-    total = per_col.agg(
-        F.lit("*").alias("column_name"),
-        F.sum("trimmed_cells").cast("long").alias("trimmed_cells"),
-        F.sum("nullified_cells").cast("long").alias("nullified_cells"),
-        F.sum("null_cells").cast("long").alias("null_cells"),
-        (F.max("_bronze") - F.max("_silver")).cast("long").alias("rows_removed"),
+
+    def total(k: str) -> Column:
+        return sum((F.coalesce(F.col(f"{k}{i}"), F.lit(0)) for i in range(1, len(cols))), F.coalesce(F.col(f"{k}0"), F.lit(0)))
+
+    rows = [
+        F.struct(
+            F.lit(cleaning.normalized_name(c)).alias("column_name"),
+            F.coalesce(F.col(f"t{i}"), F.lit(0)).cast("long").alias("trimmed_cells"),
+            F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("long").alias("nullified_cells"),
+            F.coalesce(F.col(f"z{i}"), F.lit(0)).cast("long").alias("null_cells"),
+            F.lit(0).cast("long").alias("rows_removed"),
+        )
+        for i, c in enumerate(cols)
+    ]
+    rows.append(
+        F.struct(
+            F.lit("*").alias("column_name"),
+            total("t").cast("long").alias("trimmed_cells"),
+            total("n").cast("long").alias("nullified_cells"),
+            total("z").cast("long").alias("null_cells"),
+            (F.coalesce(F.col("_bronze"), F.lit(0)) - F.coalesce(F.col("_silver"), F.lit(0))).cast("long").alias("rows_removed"),
+        )
     )
-    return detail.unionByName(total)
+    return sums.select(F.inline(F.array(*rows)))
 
 
 def dedup_order_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
