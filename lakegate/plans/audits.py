@@ -224,7 +224,7 @@ def file_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     last = files.groupBy("_day").agg(F.max(F.struct("landed_at", "file_id")).alias("_last"))
     stitched = last.withColumn("_carry", F.lag("_last").over(Window.orderBy("_day"))).select("_day", "_carry")
     out = local.join(stitched, "_day", "left").withColumn("_p", F.coalesce("_prev", "_carry"))
-    gap = (F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("_p.landed_at").cast("timestamp"))) / 3.6e9
+    gap = F.timestamp_diff("MICROSECOND", F.col("_p.landed_at"), F.col("landed_at")) / 3.6e9
     return out.select("file_id", "landed_at", F.col("_p.file_id").alias("previous_file_id"), gap.cast("double").alias("gap_hours"))
 
 
