@@ -15,6 +15,7 @@ from lakegate.functions.numbers import as_number
 from lakegate.operators import geo, series
 from lakegate.operators.summaries import count_by, require_present, share_of_total
 from lakegate.plans import incidents as inc
+from lakegate.session import cut_lineage
 
 LATE_DAYS = 60
 SPIKE_WEEKS = 12
@@ -48,7 +49,7 @@ def cases_by_comuna_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cases_by_barrio_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per neighbourhood code with its share of all rows that have a code."""
     counts = count_by(require_present(_silver(spark, tables_dir), "codigo_barrio"), ["codigo_barrio"], "cases")
-    return share_of_total(counts.checkpoint(), "cases")
+    return share_of_total(cut_lineage(counts), "cases")
 
 
 def top_barrios_per_comuna(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -183,7 +184,7 @@ def heavy_hitter_barrios_approx(spark: SparkSession, tables_dir: str, share: flo
     one counter per code before the shuffle, so a code holding a large part of
     the data costs one row per task.  The counts are exact.
     """
-    counts = count_by(require_present(_silver(spark, tables_dir), "codigo_barrio"), ["codigo_barrio"], "approx_cases").checkpoint()
+    counts = cut_lineage(count_by(require_present(_silver(spark, tables_dir), "codigo_barrio"), ["codigo_barrio"], "approx_cases"))
     n = counts.agg(F.sum("approx_cases")).first()[0] or 0
     return counts.where(F.col("approx_cases") >= F.lit(share * n))
 
@@ -197,12 +198,12 @@ def weekly_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = dates.incident_date(F.col("fecha_hecho"))
     rows = require_present(_silver(spark, tables_dir), "codigo_comuna").withColumn("_d", d).where(F.col("_d").isNotNull())
     week = F.date_sub(F.col("_d"), F.weekday(F.col("_d")))
-    counts = (
+    counts = cut_lineage(
         rows.withColumn("week_start", week)
         .groupBy("codigo_comuna", "week_start")
         .agg(F.count(F.lit(1)).alias("cases"))
         .withColumn("_w", F.floor(F.datediff("week_start", F.lit("1970-01-05").cast("date")) / 7).cast("long"))
-    ).checkpoint()
+    )
     first_week = counts.agg(F.min("_w")).first()[0]
     stats = series.trailing_stats(counts, ["codigo_comuna"], "_w", "cases", SPIKE_WEEKS)
     full = F.col("_w") - SPIKE_WEEKS >= F.lit(first_week if first_week is not None else 0)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the lake relies on.  Adaptive execution sizes shuffle
 # partitions and splits skewed partitions at run time; a fixed session time zone
@@ -34,24 +34,36 @@ def build_session(master: str | None = None, app_name: str = "lakegate", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    When the session names none and runs in local mode (tests, a laptop), a fresh
-    local folder is created and set as the checkpoint folder.  On a cluster the
-    setting is required.
+    The same folder becomes the context's checkpoint folder when none is set.
+    When the session names none and runs in local mode (tests, a laptop), a
+    fresh local folder is created and used.  On a cluster the setting is required.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="lakegate-")
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where a small intermediate result feeds several later steps or an
+    iteration, so lost executors never force a recomputation from the inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder; nothing is created yet."""
     return f"{shared_dir(spark)}/lakegate/{label}-{uuid.uuid4().hex[:12]}"
