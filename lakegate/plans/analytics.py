@@ -217,3 +217,13 @@ def weekly_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
         sd.alias("baseline_sd"),
         F.coalesce(mean.isNotNull() & (F.col("cases") > mean + F.lit(SPIKE_SIGMAS) * sd), F.lit(False)).alias("spike"),
     )
+
+
+def cases_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows per channel (arma_medio, exact text) and incident month.
+
+    Shows how extortion moves between phone calls, text messages, social
+    networks and in-person demands over time.
+    """
+    rows = _with_month(require_present(_silver(spark, tables_dir), "arma_medio")).where(F.col("month").isNotNull())
+    return count_by(rows, ["arma_medio", "month"], "cases")
