@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions import dates
-from lakegate.functions.numbers import as_number
 from lakegate.operators import geo, series
 from lakegate.operators.summaries import count_by, require_present, share_of_total
 from lakegate.plans import incidents as inc
