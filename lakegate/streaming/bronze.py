@@ -116,29 +116,44 @@ def start_quality_per_file(
 
 def start_first_report_per_case(
     stream: DataFrame, files: DataFrame, columns: Sequence[str], sink: str, checkpoint: str
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Emit every case number once, with its first report; seen keys never expire.
 
-    Within a batch the earliest file (by landing time, then file id) holding a
-    key wins, and within it the smallest cleaned row.  Keys already emitted by
-    an earlier batch are removed with an anti join against the sink, which is
-    the state: it survives restarts and a replayed batch overwrites itself.
+    Two chained streams, both on the JVM:
+
+    1. Each landed file (one micro-batch) is cleaned per row, joined with the
+       static manifest, and reduced to one candidate row per case number: the
+       smallest cleaned row, NULL lowest (a combinable aggregate).  The
+       candidates of a batch are written as one file under ``<sink>_candidates``.
+    2. A second stream reads the candidate files one per batch, in arrival
+       order, and drops case numbers it has seen before with Spark's streaming
+       deduplication, whose state store keeps every emitted key across restarts.
+       Each batch therefore costs in proportion to its own rows, however long
+       the history is.  A candidate file rewritten by a replayed batch only
+       repeats keys the state already holds.
+
+    Returns both queries; process them in order.
     """
     data = [c for c in columns if c != "id_caso"]
+    candidates = f"{sink.rstrip('/')}_candidates"
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def reduce(batch: DataFrame, batch_id: int) -> None:
         rows = cleaning.clean_rows(batch.select(*[quoted(c) for c in columns], inc.FILE_COLUMN), NULL_TOKENS, keep=(inc.FILE_COLUMN,))
         rows = inc.with_landing(rows.where(F.col("id_caso").isNotNull()), files)
-        first = versions.latest_by_key(
-            rows, "id_caso", ["landed_at", "file_id"], data, carry=[inc.FILE_COLUMN], earliest=True
-        )
-        seen = read_batches(spark, sink, before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select("id_caso"), "id_caso", "left_anti")
-        first.select(*columns, inc.FILE_COLUMN).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
-
-    return stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint).start()
+        first = versions.latest_by_key(rows, "id_caso", ["landed_at", "file_id"], data, carry=[inc.FILE_COLUMN], earliest=True)
+        first.select(*columns, inc.FILE_COLUMN).coalesce(1).write.mode("overwrite").parquet(_batch_path(candidates, batch_id))
+
+    q1 = stream.writeStream.foreachBatch(reduce).option("checkpointLocation", f"{checkpoint}/candidates").start()
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, inc.FILE_COLUMN]])
+    spark = stream.sparkSession
+    picked = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{candidates}/{BATCH}=*/*.parquet")
+        .dropDuplicates(["id_caso"])
+    )
+    q2 = picked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/first").start(sink)
+    return q1, q2
 
 
 def start_cases_by_month_watermark(stream: DataFrame, sink: str, checkpoint: str, delay_days: int = WATERMARK_DAYS) -> StreamingQuery:
