@@ -1,0 +1,65 @@
+"""Frequent items in one pass with mergeable Misra-Gries summaries.
+
+Every task keeps at most ``counters`` (item, count) pairs.  Each Arrow batch's
+value counts are added to the task's summary; when the summary holds more than
+``counters`` items, the (counters + 1)-th largest count is subtracted from all
+of them and the ones that drop to zero or below are removed.  Summaries merged
+this way underestimate any item's count by at most n / (counters + 1), where n
+is the number of rows seen, so the sum of the task summaries does too.  Memory
+per task is bounded by ``counters`` plus one batch, whatever the number of
+distinct items, and the data is read once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakegate.operators.cleaning import quoted
+from lakegate.session import cut_lineage
+
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField("item", T.StringType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
+)
+
+
+def _reduce(summary: pd.Series, counters: int) -> pd.Series:
+    if len(summary) <= counters:
+        return summary
+    cut = summary.nlargest(counters + 1).iloc[-1]
+    kept = summary - cut
+    return kept[kept > 0]
+
+
+def _summaries(column: str, counters: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            rows += len(values)
+            summary = _reduce(summary.add(values.value_counts(), fill_value=0).astype("int64"), counters)
+        out = pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64"), "rows": 0})
+        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})], ignore_index=True)
+
+    return summarise
+
+
+def frequent_items(df: DataFrame, column: str, counters: int) -> DataFrame:
+    """Approximate counts of the frequent non-NULL values of ``column`` and the exact row count.
+
+    Returns (item, approx_count, rows): approx_count is at most the true count
+    and at least the true count minus rows / (counters + 1); every item whose
+    true count exceeds rows / (counters + 1) is present.  ``rows`` is the number
+    of non-NULL values (the same on every row).
+    """
+    parts = df.select(quoted(column).cast("string").alias(column)).mapInPandas(_summaries(column, counters), SUMMARY_SCHEMA)
+    merged = cut_lineage(parts.groupBy("item").agg(F.sum("count").alias("approx_count"), F.sum("rows").alias("rows")))
+    rows = merged.agg(F.sum("rows")).first()[0] or 0
+    return merged.where(F.col("item").isNotNull()).select(
+        "item", F.col("approx_count").cast("long"), F.lit(int(rows)).cast("long").alias("rows")
+    )

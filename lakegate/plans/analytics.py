@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions import dates
-from lakegate.operators import geo, series
+from lakegate.operators import geo, series, sketches
 from lakegate.operators.summaries import count_by, require_present, share_of_total
 from lakegate.plans import incidents as inc
 from lakegate.session import cut_lineage
@@ -177,15 +177,20 @@ def reporting_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> Data
 
 
 def heavy_hitter_barrios_approx(spark: SparkSession, tables_dir: str, share: float = 0.02) -> DataFrame:
-    """Neighbourhood codes holding at least ``share`` of the rows with a code.
+    """Neighbourhood codes holding at least ``share`` of the rows with a code, in one pass.
 
-    Counted in one pass with partial aggregation: each task reduces its rows to
-    one counter per code before the shuffle, so a code holding a large part of
-    the data costs one row per task.  The counts are exact.
+    A Misra-Gries summary with 1 / (share / 4) counters per task (200 for 2%)
+    undercounts any code by at most a quarter of ``share`` of the rows, so
+    reporting codes whose estimate reaches three quarters of ``share`` keeps
+    every code at ``share`` or more and none below three quarters of it.
+    Memory per task stays bounded however many distinct codes there are.
     """
-    counts = cut_lineage(count_by(require_present(_silver(spark, tables_dir), "codigo_barrio"), ["codigo_barrio"], "approx_cases"))
-    n = counts.agg(F.sum("approx_cases")).first()[0] or 0
-    return counts.where(F.col("approx_cases") >= F.lit(share * n))
+    counters = int(round(4 / share)) - 1
+    s = require_present(_silver(spark, tables_dir), "codigo_barrio")
+    items = sketches.frequent_items(s, "codigo_barrio", counters)
+    return items.where(F.col("approx_count") >= F.col("rows") * F.lit(0.75 * share)).select(
+        F.col("item").alias("codigo_barrio"), F.col("approx_count").alias("approx_cases")
+    )
 
 
 def weekly_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,18 @@ def test_canonical_categories_merge_spellings(spark, sf001):
     assert all(c == c.lower() and "  " not in c for c in rows)
     if "prestamo gota a gota" in rows:
         assert rows["prestamo gota a gota"].variants >= 1
+
+
+def test_frequent_items_error_bound(spark):
+    from lakegate.operators import sketches
+
+    # Made-up skewed column: one hot value, a few warm ones and a long tail.
+    values = ["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(300)] + [f"tail{i}" for i in range(4000)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "v string").repartition(7)
+    got = {r.item: (r.approx_count, r.rows) for r in sketches.frequent_items(df, "v", 49).collect()}
+    n = len(values)
+    assert all(rows == n for _, rows in got.values())
+    exact = {"hot": 3000, **{f"warm{i}": 300 for i in range(5)}}
+    for item, count in exact.items():
+        assert item in got and count - n / 50 <= got[item][0] <= count
+    assert all(c <= 1 for item, (c, _) in got.items() if item.startswith("tail"))
