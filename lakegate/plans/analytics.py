@@ -1,6 +1,7 @@
 """Analytical summaries of silver: calendar, district, neighbourhood and age views.
 
-Every job reads silver (the bronze_to_silver plan), filters and projects first
+Every job reads silver (the bronze_to_silver plan, or a published silver table
+passed as ``silver_df``), filters and projects first
 so Parquet scans read only the needed columns, aggregates with partial
 aggregation before any shuffle, and applies windows only to aggregated counts.
 """
@@ -22,8 +23,9 @@ SPIKE_SIGMAS = 3.0
 QUANTILE_ACCURACY = 10000
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inc.silver(spark, tables_dir)
+def _silver(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
+    """The given silver table, or silver computed from the bronze reports in ``tables_dir``."""
+    return silver_df if silver_df is not None else inc.silver(spark, tables_dir)
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -33,28 +35,28 @@ def _with_month(df: DataFrame) -> DataFrame:
     )
 
 
-def cases_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_by_month(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Silver rows per calendar month of a valid leading incident date."""
-    rows = _with_month(_silver(spark, tables_dir)).where(F.col("month").isNotNull())
+    rows = _with_month(_silver(spark, tables_dir, silver_df)).where(F.col("month").isNotNull())
     return count_by(rows, ["month"], "cases")
 
 
-def cases_by_comuna_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_by_comuna_month(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Silver rows per district code and incident month."""
-    rows = _with_month(require_present(_silver(spark, tables_dir), "codigo_comuna")).where(F.col("month").isNotNull())
+    rows = _with_month(require_present(_silver(spark, tables_dir, silver_df), "codigo_comuna")).where(F.col("month").isNotNull())
     return count_by(rows, ["codigo_comuna", "month"], "cases")
 
 
-def cases_by_barrio_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_by_barrio_share(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Rows per neighbourhood code with its share of all rows that have a code."""
-    counts = count_by(require_present(_silver(spark, tables_dir), "codigo_barrio"), ["codigo_barrio"], "cases")
+    counts = count_by(require_present(_silver(spark, tables_dir, silver_df), "codigo_barrio"), ["codigo_barrio"], "cases")
     return share_of_total(cut_lineage(counts), "cases")
 
 
-def top_barrios_per_comuna(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_barrios_per_comuna(spark: SparkSession, tables_dir: str, k: int = 5, silver_df: DataFrame | None = None) -> DataFrame:
     """The ``k`` neighbourhood codes with most cases inside each district."""
     counts = count_by(
-        require_present(_silver(spark, tables_dir), "codigo_comuna", "codigo_barrio"),
+        require_present(_silver(spark, tables_dir, silver_df), "codigo_comuna", "codigo_barrio"),
         ["codigo_comuna", "codigo_barrio"],
         "cases",
     )
@@ -62,17 +64,17 @@ def top_barrios_per_comuna(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return top.select("codigo_comuna", F.col("rank").cast("int"), "codigo_barrio", "cases")
 
 
-def cases_rollup_modality_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_rollup_modality_sex(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Cases by modality and sex with modality subtotals and a grand total (a rollup)."""
-    rows = require_present(_silver(spark, tables_dir), "modalidad")
+    rows = require_present(_silver(spark, tables_dir, silver_df), "modalidad")
     agg = rows.rollup("modalidad", "sexo").agg(F.count(F.lit(1)).alias("cases"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "detail").when(F.col("_g") == 1, "modalidad").otherwise("total")
     return agg.select(level.alias("level"), "modalidad", "sexo", "cases")
 
 
-def mean_age_by_modality_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_age_by_modality_sex(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Mean positive age and counted rows per modality and sex."""
-    rows = inc.age_rows(require_present(_silver(spark, tables_dir), "modalidad"))
+    rows = inc.age_rows(require_present(_silver(spark, tables_dir, silver_df), "modalidad"))
     return rows.groupBy("modalidad", "sexo").agg(
         F.count(F.lit(1)).alias("cases"), F.avg("_edad").alias("edad_promedio")
     )
@@ -84,9 +86,9 @@ def _lags(df: DataFrame) -> DataFrame:
     return df.withColumn("_lag", F.datediff(ingested, incident)).where(F.col("_lag").isNotNull())
 
 
-def reporting_lag_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reporting_lag_by_modality(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Days from incident to ingestion per modality: rows, mean lag, share later than 60 days."""
-    rows = _lags(require_present(_silver(spark, tables_dir), "modalidad"))
+    rows = _lags(require_present(_silver(spark, tables_dir, silver_df), "modalidad"))
     return rows.groupBy("modalidad").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("_lag").alias("mean_lag_days"),
@@ -110,73 +112,73 @@ def late_reports_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_change_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_change_by_modality(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Cases per modality and month with the previous calendar month's cases and the change."""
-    rows = _with_month(require_present(_silver(spark, tables_dir), "modalidad")).where(F.col("month").isNotNull())
+    rows = _with_month(require_present(_silver(spark, tables_dir, silver_df), "modalidad")).where(F.col("month").isNotNull())
     counts = rows.groupBy("modalidad", "month", "_month_index").agg(F.count(F.lit(1)).alias("cases"))
     out = series.previous_period(counts, ["modalidad"], "_month_index", "cases", "previous_cases")
     return out.select("modalidad", "month", "cases", "previous_cases", (F.col("cases") - F.col("previous_cases")).alias("change"))
 
 
-def rolling_3_month_cases_by_comuna(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rolling_3_month_cases_by_comuna(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Cases per district and month with the sum over that month and the two before."""
-    rows = _with_month(require_present(_silver(spark, tables_dir), "codigo_comuna")).where(F.col("month").isNotNull())
+    rows = _with_month(require_present(_silver(spark, tables_dir, silver_df), "codigo_comuna")).where(F.col("month").isNotNull())
     counts = rows.groupBy("codigo_comuna", "month", "_month_index").agg(F.count(F.lit(1)).alias("cases"))
     out = series.rolling_sum(counts, ["codigo_comuna"], "_month_index", "cases", "rolling_3", 3)
     return out.select("codigo_comuna", "month", "cases", "rolling_3")
 
 
-def geo_grid_hotspots(spark: SparkSession, tables_dir: str, per_degree: int = 100) -> DataFrame:
+def geo_grid_hotspots(spark: SparkSession, tables_dir: str, per_degree: int = 100, silver_df: DataFrame | None = None) -> DataFrame:
     """Located cases per grid cell of 1/``per_degree`` degree."""
-    rows = geo.located(_silver(spark, tables_dir).select("latitud", "longitud"))
+    rows = geo.located(_silver(spark, tables_dir, silver_df).select("latitud", "longitud"))
     cells = rows.select(geo.grid_cell(F.col("_lat"), per_degree).alias("lat_cell"), geo.grid_cell(F.col("_lon"), per_degree).alias("lon_cell"))
     return count_by(cells, ["lat_cell", "lon_cell"], "cases")
 
 
-def cases_by_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_by_hour_weekday(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Cases by weekday (1 = Monday) and hour of a valid incident date and time."""
     ts = dates.incident_timestamp(F.col("fecha_hecho"))
-    rows = _silver(spark, tables_dir).select(ts.alias("_ts")).where(F.col("_ts").isNotNull())
+    rows = _silver(spark, tables_dir, silver_df).select(ts.alias("_ts")).where(F.col("_ts").isNotNull())
     cells = rows.select((F.weekday("_ts") + 1).cast("int").alias("weekday"), F.hour("_ts").cast("int").alias("hour"))
     return count_by(cells, ["weekday", "hour"], "cases")
 
 
-def modality_share_by_comuna(spark: SparkSession, tables_dir: str) -> DataFrame:
+def modality_share_by_comuna(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Share of each modality among a district's cases."""
     counts = count_by(
-        require_present(_silver(spark, tables_dir), "codigo_comuna", "modalidad"), ["codigo_comuna", "modalidad"], "cases"
+        require_present(_silver(spark, tables_dir, silver_df), "codigo_comuna", "modalidad"), ["codigo_comuna", "modalidad"], "cases"
     )
     total = F.sum("cases").over(Window.partitionBy("codigo_comuna"))
     return counts.withColumn("share", F.col("cases").cast("double") / total)
 
 
-def median_age_by_sex_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def median_age_by_sex_approx(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Exact counted rows and approximate median age per sex (rank error well under 1%)."""
-    rows = inc.age_rows(_silver(spark, tables_dir))
+    rows = inc.age_rows(_silver(spark, tables_dir, silver_df))
     return rows.groupBy("sexo").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("_edad", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_age"),
     )
 
 
-def distinct_cases_by_month_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_cases_by_month_approx(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Exact rows and estimated distinct case numbers (HyperLogLog++, ~1% error) per month."""
-    rows = _with_month(require_present(_silver(spark, tables_dir), "id_caso")).where(F.col("month").isNotNull())
+    rows = _with_month(require_present(_silver(spark, tables_dir, silver_df), "id_caso")).where(F.col("month").isNotNull())
     return rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id_caso", 0.01).alias("distinct_cases")
     )
 
 
-def reporting_lag_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reporting_lag_quantiles_approx(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Exact rows and approximate median and 90th percentile of reporting lag per modality."""
-    rows = _lags(require_present(_silver(spark, tables_dir), "modalidad"))
+    rows = _lags(require_present(_silver(spark, tables_dir, silver_df), "modalidad"))
     q = F.percentile_approx("_lag", [0.5, 0.9], QUANTILE_ACCURACY)
     return rows.groupBy("modalidad").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         "modalidad", "rows", F.col("_q")[0].cast("int").alias("p50_days"), F.col("_q")[1].cast("int").alias("p90_days")
     )
 
 
-def heavy_hitter_barrios_approx(spark: SparkSession, tables_dir: str, share: float = 0.02) -> DataFrame:
+def heavy_hitter_barrios_approx(spark: SparkSession, tables_dir: str, share: float = 0.02, silver_df: DataFrame | None = None) -> DataFrame:
     """Neighbourhood codes holding at least ``share`` of the rows with a code, in one pass.
 
     A Misra-Gries summary with 1 / (share / 4) counters per task (200 for 2%)
@@ -186,21 +188,21 @@ def heavy_hitter_barrios_approx(spark: SparkSession, tables_dir: str, share: flo
     Memory per task stays bounded however many distinct codes there are.
     """
     counters = int(round(4 / share)) - 1
-    s = require_present(_silver(spark, tables_dir), "codigo_barrio")
+    s = require_present(_silver(spark, tables_dir, silver_df), "codigo_barrio")
     items = sketches.frequent_items(s, "codigo_barrio", counters)
     return items.where(F.col("approx_count") >= F.col("rows") * F.lit(0.75 * share)).select(
         F.col("item").alias("codigo_barrio"), F.col("approx_count").alias("approx_cases")
     )
 
 
-def weekly_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_spike_detection(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """District-weeks whose cases exceed the mean plus three standard deviations of the 12 weeks before.
 
     Weeks start on Monday; weeks without rows count 0.  The baseline is NULL
     when any of the 12 weeks precedes the first week of the whole input.
     """
     d = dates.incident_date(F.col("fecha_hecho"))
-    rows = require_present(_silver(spark, tables_dir), "codigo_comuna").withColumn("_d", d).where(F.col("_d").isNotNull())
+    rows = require_present(_silver(spark, tables_dir, silver_df), "codigo_comuna").withColumn("_d", d).where(F.col("_d").isNotNull())
     week = F.date_sub(F.col("_d"), F.weekday(F.col("_d")))
     counts = cut_lineage(
         rows.withColumn("week_start", week)
@@ -223,11 +225,11 @@ def weekly_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cases_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cases_by_channel_month(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Silver rows per channel (arma_medio, exact text) and incident month.
 
     Shows how extortion moves between phone calls, text messages, social
     networks and in-person demands over time.
     """
-    rows = _with_month(require_present(_silver(spark, tables_dir), "arma_medio")).where(F.col("month").isNotNull())
+    rows = _with_month(require_present(_silver(spark, tables_dir, silver_df), "arma_medio")).where(F.col("month").isNotNull())
     return count_by(rows, ["arma_medio", "month"], "cases")

@@ -123,3 +123,13 @@ def test_verdict_row_on_failure(spark):
     report = quality.validate(df, quality.Suite("s", (quality.Rule(3, "not_null", "c"), quality.Rule(1, "row_count", min_value=1))))
     row = quality.verdict(report, "s").collect()[0]
     assert (row.success, row.rules, row.failed_rules, row.failed_ids) == (False, 2, 1, [3])
+
+
+def test_analytics_read_a_published_silver(spark, sf001, scratch):
+    from lakegate.plans import analytics
+
+    published = silver.bronze_to_silver(spark, sf001, scratch)
+    for job in (analytics.cases_by_month, analytics.weekly_spike_detection, analytics.heavy_hitter_barrios_approx):
+        a = job(spark, sf001)
+        b = job(spark, sf001, silver_df=published)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
