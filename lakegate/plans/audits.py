@@ -115,14 +115,14 @@ def dedup_order_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Filled cells, distinct values and text lengths of every silver column."""
-    return profiling.column_profile(inc.silver(spark, tables_dir))
+    return profiling.column_profile(inc.silver_or(spark, tables_dir, silver_df))
 
 
-def value_frequency_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+def value_frequency_top10(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """The ten most frequent values of each silver column except the free text."""
-    s = inc.silver(spark, tables_dir)
+    s = inc.silver_or(spark, tables_dir, silver_df)
     return profiling.value_frequencies(s, [c for c in s.columns if c != "descripcion"], 10)
 
 
@@ -156,9 +156,9 @@ def numeric_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def coordinate_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coordinate_classification(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Silver rows per coordinate class: valid, missing, unparseable, zero, swapped, out_of_range."""
-    s = inc.silver(spark, tables_dir).select("latitud", "longitud")
+    s = inc.silver_or(spark, tables_dir, silver_df).select("latitud", "longitud")
     return s.groupBy(geo.coordinate_class(F.col("latitud"), F.col("longitud")).alias("class")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -228,10 +228,10 @@ def file_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("file_id", "landed_at", F.col("_p.file_id").alias("previous_file_id"), gap.cast("double").alias("gap_hours"))
 
 
-def gold_consistency_check(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def gold_consistency_check(spark: SparkSession, tables_dir: str, root: str | None = None, silver_df: DataFrame | None = None) -> DataFrame:
     """Publish silver and gold, read the written gold back and check it against that silver."""
     root = root or fresh_dir(spark, "consistency")
-    write_table(inc.silver(spark, tables_dir), f"{root}/silver")
+    write_table(inc.silver_or(spark, tables_dir, silver_df), f"{root}/silver")
     silver_df = read_table(spark, f"{root}/silver")
     paths = {t: f"{root}/{t}" for t in (inc.GOLD_CASES, inc.GOLD_AGE)}
     gold.write_gold(spark, silver_df, paths)
@@ -250,9 +250,9 @@ def gold_consistency_check(spark: SparkSession, tables_dir: str, root: str | Non
     return spark.createDataFrame([row], schema)
 
 
-def mojibake_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mojibake_repair(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Silver with Latin-1 mis-decoded UTF-8 pairs ('Ã³') repaired in every text cell."""
-    s = inc.silver(spark, tables_dir)
+    s = inc.silver_or(spark, tables_dir, silver_df)
     return s.select(*[text.repair_mojibake(quoted(c)).alias(c) for c in s.columns])
 
 
@@ -270,14 +270,14 @@ def _fold(values: pd.Series) -> pd.Series:
     return values.map(one)
 
 
-def category_canonical_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_canonical_counts(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Cases per modality after folding mojibake, accents, case and spacing.
 
     Rows are first counted per distinct modality text (a partial aggregate), so
     the folding, a small Python helper, runs once per distinct spelling, not once
     per row.
     """
-    s = inc.silver(spark, tables_dir)
+    s = inc.silver_or(spark, tables_dir, silver_df)
     spellings = s.where(F.col("modalidad").isNotNull()).groupBy("modalidad").agg(F.count(F.lit(1)).alias("_n"))
     folded = spellings.withColumn("canonical", _fold(text.repair_mojibake(F.col("modalidad"))))
     return folded.where(F.col("canonical") != "").groupBy("canonical").agg(
@@ -342,14 +342,14 @@ def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def barrio_code_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def barrio_code_name_conflicts(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Neighbourhood codes written with more than one name in silver.
 
     Per code: distinct names, rows, the most used name (ties by name) and its
     share of the code's rows.  Counts per (code, name) are reduced before the
     shuffle, so a code holding a large part of the data is one row per task.
     """
-    s = inc.silver(spark, tables_dir).where(F.col("codigo_barrio").isNotNull() & F.col("barrio").isNotNull())
+    s = inc.silver_or(spark, tables_dir, silver_df).where(F.col("codigo_barrio").isNotNull() & F.col("barrio").isNotNull())
     per_name = s.groupBy("codigo_barrio", "barrio").agg(F.count(F.lit(1)).alias("_n"))
     per_code = per_name.groupBy("codigo_barrio").agg(
         F.count(F.lit(1)).alias("names"),

@@ -72,6 +72,11 @@ def silver(spark: SparkSession, tables_dir: str, dedup: str = "before") -> DataF
     return silver_of(bronze(spark, tables_dir), dedup)
 
 
+def silver_or(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
+    """A published silver table when given, else silver computed from the bronze reports."""
+    return silver_df if silver_df is not None else silver(spark, tables_dir)
+
+
 def cleaned_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report row cleaned cell by cell (no dedup, no row removal), with ``archivo``."""
     return cleaning.clean_rows(reports(spark, tables_dir), NULL_TOKENS, keep=(FILE_COLUMN,))

@@ -126,10 +126,17 @@ def test_verdict_row_on_failure(spark):
 
 
 def test_analytics_read_a_published_silver(spark, sf001, scratch):
-    from lakegate.plans import analytics
+    from lakegate.plans import analytics, audits, models
 
     published = silver.bronze_to_silver(spark, sf001, scratch)
-    for job in (analytics.cases_by_month, analytics.weekly_spike_detection, analytics.heavy_hitter_barrios_approx):
+    jobs = (
+        analytics.cases_by_month,
+        analytics.weekly_spike_detection,
+        analytics.heavy_hitter_barrios_approx,
+        audits.column_profile,
+        models.monthly_case_forecast,
+    )
+    for job in jobs:
         a = job(spark, sf001)
         b = job(spark, sf001, silver_df=published)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
