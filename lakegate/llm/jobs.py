@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import bpe, packing, token_files, warc
+from lakegate.llm import bpe, near_duplicates, packing, passages, quality, token_files, warc
 from lakegate.llm.tokens import tokenizer_path
 from lakegate.session import fresh_dir
 from lakegate.sources.tables import read_table
@@ -47,3 +47,23 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics and quality verdict of every document."""
+    judged = quality.judge(table(spark, tables_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document; the one with the smallest id is kept."""
+    found = near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that occur twice or more."""
+    kept = passages.remove_repeats(table(spark, tables_dir, "documents"), keep_first=False)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

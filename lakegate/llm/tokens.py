@@ -10,10 +10,9 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 _BORDER = re.compile(r" (?=\S)")
 _SPACES = re.compile(r" (?:\s|\Z)")
 PIECE_CHARS = 48
@@ -23,29 +22,32 @@ REMEMBERED = 600_000
 class PieceEncoder:
     """Encode texts piece by piece; ids come back as little-endian unsigned 32-bit bytes.
 
-    ``encode`` maps a list of strings to their ids in that form.  Up to
-    ``remembered`` short pieces are kept; later ones are encoded each time.
+    ``encode`` maps a list of strings to their ids in that form.  Short pieces are
+    kept until there are ``remembered``; later ones are encoded each time.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self.encode, self.remembered, self.known = encode, remembered, {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [(_BORDER.split if _SPACES.search(t) else _split)(t) for t in texts]
-        known = self.known
-        firsts = self.encode([p[0] for p in cut])
-        missing = list({x for p in cut for x in p[1:] if x not in known})
-        extra = {}
+        known, pieces, starts, ends = self.known, [], [], []
+        for text in texts:
+            starts.append(len(pieces))
+            pieces += (_BORDER.split if _SPACES.search(text) else _split)(text)
+            ends.append(len(pieces))
+        found = list(map(known.get, pieces))
+        for i, ids in zip(starts, self.encode([pieces[i] for i in starts])):
+            found[i] = ids  # a text's first piece has no space before it
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        missing, fresh = list({pieces[i] for i in gaps}), {}
         for start in range(0, len(missing), 20_000):
             some = missing[start : start + 20_000]
-            for piece, ids in zip(some, self.encode([f" {x}" for x in some])):
-                keep = len(known) < self.remembered and len(piece) <= PIECE_CHARS
-                (known if keep else extra)[piece] = ids
-        if extra:
-            find = lambda x: known[x] if x in known else extra[x]
-        else:
-            find = known.__getitem__
-        return [first + b"".join(map(find, p[1:])) for first, p in zip(firsts, cut)]
+            fresh.update(zip(some, self.encode([f" {piece}" for piece in some])))
+        for i in gaps:
+            found[i] = fresh[pieces[i]]
+        if len(known) < self.remembered:
+            known.update((piece, ids) for piece, ids in fresh.items() if len(piece) <= PIECE_CHARS)
+        return [b"".join(found[a:b]) for a, b in zip(starts, ends)]
 
 
 def _split(text: str) -> list[str]:
@@ -70,6 +72,6 @@ def byte_tokenizer(path: str) -> PieceEncoder:
     model.encode_special_tokens = True
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     return PieceEncoder(encode)
