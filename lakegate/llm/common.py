@@ -71,15 +71,3 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 def by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Rows with equal keys side by side in one partition, in key order."""
     return df.repartition(*keys).sortWithinPartitions(*keys)
-
-
-BROADCAST_BYTES = 64 << 20
-
-
-def join_lookup(big: DataFrame, small: DataFrame, on: str, how: str = "inner", row_bytes: int = 64) -> DataFrame:
-    """Join a stored, narrow table to wide rows without moving these, if it is small enough.
-
-    ``small`` is counted; up to ``BROADCAST_BYTES`` it goes to every executor, and
-    beyond that both sides are shuffled.
-    """
-    return big.join(F.broadcast(small) if small.count() * row_bytes <= BROADCAST_BYTES else small, on, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import bpe, near_duplicates, packing, passages, quality, token_files, warc
+from lakegate.llm import bpe, language_model, near_duplicates, packing, passages, quality, token_files, vectors, warc
 from lakegate.llm.tokens import tokenizer_path
 from lakegate.session import fresh_dir
 from lakegate.sources.tables import read_table
@@ -67,3 +67,15 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes that occur twice or more."""
     kept = passages.remove_repeats(table(spark, tables_dir, "documents"), keep_first=False)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding; the one with the smallest id is kept."""
+    linked = vectors.near_vectors(table(spark, tables_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with models learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score(table(spark, tables_dir, "documents"), held_out)

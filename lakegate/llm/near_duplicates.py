@@ -1,10 +1,10 @@
 """Near-duplicate documents by MinHash bands, odd sketches and a check on full shingle sets.
 
 Documents with equal shingle sets count as one set from the start.  Sets that
-agree in one of 28 bands of four MinHash values are candidates.  For these, an odd
-sketch, the parity bitmap of 1024 MinHash samples, estimates the similarity from
-the population count of an exclusive or.  Pairs that may reach the threshold are
-confirmed on their full sets.
+agree in one of 28 bands of four MinHash values meet in a bucket.  There an odd
+sketch, the parity bitmap of 4096 MinHash samples, estimates each similarity from
+the population count of an exclusive or, and pairs that may reach the threshold
+are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -16,37 +16,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import ROW, by_key, grouped, join_lookup, saved, text_slices, with_row
+from lakegate.llm.common import ROW, by_key, grouped, saved, text_slices, with_row
 from lakegate.llm.components import components
 from lakegate.llm.words import mix, shingle_sets
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, BAND_ROWS = 28, 4  # a pair at similarity 0.75 shares no band once in 40,000 times
-SAMPLES, SKETCH_BITS = 1024, 2048
-MARGIN = 0.1  # about four standard errors of the sketch's estimate
-BLOCK_ROWS = 8192
+SAMPLES, SKETCH_BITS = 4096, 8192
+BLOCK_SETS, BLOCK_SHINGLES = 4096, 4 << 20
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, BANDS * BAND_ROWS + 1001, dtype=np.uint64))
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Band keys, odd sketches and numbers of samples of sorted, non-empty hash sets."""
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """A key for each band of each non-empty hash set; equal keys mean equal MinHash values."""
     hashes, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
-    bands = np.zeros((len(sets), BANDS), np.uint64)
+    keys = np.zeros((len(sets), BANDS), np.uint64)
     for i, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
-        bands[:, i // BAND_ROWS] = mix(bands[:, i // BAND_ROWS] + np.minimum.reduceat(hashes * factor + shift, starts) + np.uint64(i))
-    # The sets are sorted, so the least hash of each range of values comes first in it.
-    ranges = hashes >> np.uint64(64 - SAMPLES.bit_length() + 1)
+        band = i // BAND_ROWS
+        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(hashes * factor + shift, starts) + np.uint64(i))
+    return keys
+
+
+def odd_sketch(hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """Parity bitmap of a sorted hash set's samples, and their number.
+
+    A sample is the least hash in one of ``SAMPLES`` equal ranges of values, which
+    comes first there as the set is sorted.  Each sample flips one bit.
+    """
+    ranges = hashes >> np.uint64(65 - SAMPLES.bit_length())
     first = np.ones(len(hashes), bool)
     first[1:] = ranges[1:] != ranges[:-1]
-    first[starts] = True
-    owner = np.repeat(np.arange(len(sets)), sizes)[first]
-    bits = owner * SKETCH_BITS + (mix(hashes[first]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    parity = np.bincount(bits, minlength=len(sets) * SKETCH_BITS).astype(np.uint8) & 1
-    return bands, np.packbits(parity.reshape(len(sets), SKETCH_BITS), axis=1), np.bincount(owner, minlength=len(sets))
+    bits = (mix(hashes[first]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    parity = np.bincount(bits, minlength=SKETCH_BITS).astype(np.uint8) & 1
+    return np.packbits(parity).view(np.uint64), len(bits)
 
 
 def expected_matches(similarity: float, sizes: np.ndarray) -> np.ndarray:
@@ -54,104 +60,87 @@ def expected_matches(similarity: float, sizes: np.ndarray) -> np.ndarray:
     return SAMPLES * similarity * -np.expm1(-sizes / ((1 + similarity) * SAMPLES))
 
 
-def candidate_links(sketches: np.ndarray, samples: np.ndarray, sizes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
-    """Pairs whose links connect all that is linked among these sets.
+def shared_hashes(a: np.ndarray, b: np.ndarray) -> int:
+    """Size of the intersection of two sorted sets."""
+    return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
 
-    Walks from set to set over pairs that are surely similar and compares each set
-    only with those not reached yet, so a group of close copies gives one pair per
-    set.  Pairs too near the threshold to tell are added where they join two such
-    walks.
+
+def spanning_links(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which chains of links connect, at most one per set.
+
+    Walks from set to set and compares each only with those not reached yet.  The
+    sketches leave out pairs that are surely too different.
     """
-    left, pairs, unsure = np.arange(len(sizes)), [], []
-    walk = np.zeros(len(sizes), np.int64)
+    made = [odd_sketch(s) for s in sets]
+    sketches, samples = np.array([m[0] for m in made]), np.array([m[1] for m in made])
+    sizes, left, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
+    queue: list[int] = []
     while len(left):
-        queue, left = [int(left[0])], left[1:]
-        number = queue[0]
-        while queue and len(left):
-            i = queue.pop()
-            walk[i] = number
-            apart = np.bitwise_count(sketches[i] ^ sketches[left]).sum(axis=1, dtype=np.int64)
-            apart = -SKETCH_BITS / 2 * np.log1p(-np.minimum(2 * apart / SKETCH_BITS, 0.999))
-            shared, both = (samples[i] + samples[left] - apart) / 2, sizes[i] + sizes[left]
-            sure = shared >= expected_matches(min(threshold + MARGIN, 0.98), both)
-            maybe = ~sure & (shared >= expected_matches(threshold - MARGIN, both))
-            reached = left[sure].tolist()
-            pairs += [(i, j) for j in reached]
-            unsure += [(i, j) for j in left[maybe].tolist()]
-            walk[reached] = number
-            queue += reached
-            left = left[~sure]
-        walk[queue] = number
-    return pairs + [(i, j) for i, j in unsure if walk[i] != walk[j]]
+        if not queue:
+            queue, left = [int(left[0])], left[1:]
+        i = queue.pop()
+        apart = np.bitwise_count(sketches[i] ^ sketches[left]).sum(axis=1, dtype=np.int64)
+        apart = -SKETCH_BITS / 2 * np.log1p(-np.minimum(2 * apart / SKETCH_BITS, 0.999))
+        both = sizes[i] + sizes[left]
+        # Four standard errors: samples that fall into one range, or chance among full ranges.
+        error = 4 * np.sqrt(np.minimum((both / 1.75) ** 2 / (2 * SAMPLES), SAMPLES / 4)) + 3
+        near = (samples[i] + samples[left] - apart) / 2 >= expected_matches(min_percent / 100, both) - error
+        reached = np.zeros(len(left), bool)
+        for at in np.flatnonzero(near).tolist():
+            shared = shared_hashes(sets[i], sets[left[at]])
+            reached[at] = 100 * shared >= min_percent * (sizes[i] + sizes[left[at]] - shared)
+        links += [(i, j) for j in left[reached].tolist()]
+        queue += left[reached].tolist()
+        left = left[~reached]
+    return links
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wide in text_slices(batches, "text"):
-            for at in range(0, wide.num_rows, 1000):
-                batch = wide.slice(at, 1000)
-                sets = shingle_sets(batch["text"], SHINGLE_WORDS)
-                full = [i for i, s in enumerate(sets) if len(s)]
-                ids, bands, sketches, samples = [None] * len(sets), [None] * len(sets), [None] * len(sets), [None] * len(sets)
-                if full:
-                    keys, bitmaps, counts = signatures([sets[i] for i in full])
-                    for row, i in enumerate(full):
-                        ids[i] = int(mix(np.array([sets[i].sum() ^ np.uint64(len(sets[i]))], np.uint64) + mix(sets[i]).sum()).view(np.int64)[0])
-                        bands[i], sketches[i], samples[i] = keys[row].view(np.int64), bitmaps[row].tobytes(), int(counts[row])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch[ROW],
-                        batch["id"],
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(ids, pa.int64()),
-                        pa.array(bands, pa.list_(pa.int64())),
-                        pa.array(sketches, pa.binary()),
-                        pa.array(samples, pa.int64()),
-                    ],
-                    [ROW, "id", "n_shingles", "set_id", "bands", "sketch", "samples"],
-                )
-
-    schema = f"{ROW} long, id long, n_shingles long, set_id long, bands array<long>, sketch binary, samples long"
-    return rows.mapInArrow(run, schema)
-
-
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of set ids worth a check on full sets."""
-    keyed = sets.select("set_id", F.explode("bands").alias("band"))
-    buckets = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("set_id").cast("decimal(38,0)")).alias("members")).where("n > 1")
-    # Close copies meet in many bands; one bucket of each membership is enough.
-    buckets = buckets.groupBy("n", "members").agg(F.min("band").alias("band")).drop("members")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    members = keyed.join(buckets, "band").withColumn("blocks", blocks).withColumn("own", own)
-    # A bucket of more than one block is compared block by block; each pair of blocks is a group of its own.
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("set_id", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+        for batch in text_slices(batches, "text"):
+            sets = shingle_sets(batch["text"], SHINGLE_WORDS)
+            full = [i for i, s in enumerate(sets) if len(s)]
+            ids, bands = [None] * len(sets), [None] * len(sets)
+            for i, keys in zip(full, band_keys([sets[i] for i in full]).view(np.int64) if full else []):
+                both = np.array([sets[i].sum(), mix(sets[i]).sum()], np.uint64) + np.uint64(len(sets[i]))
+                ids[i], bands[i] = int(mix(mix(both[:1]) + both[1:]).view(np.int64)[0]), keys
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            columns = [batch[ROW], batch["id"], sizes, pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, [ROW, "id", "n_shingles", "set_id", "bands"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in grouped(batches, "bucket"):
-            if group.num_rows < 2:
-                continue
-            ids, sizes = group["set_id"].to_numpy(), group["n_shingles"].to_numpy()
-            sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-            pairs = candidate_links(sketches, group["samples"].to_numpy(), sizes, threshold)
-            if pairs:
-                a, b = ids[np.array(pairs)].T
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    return rows.mapInArrow(run, f"{ROW} long, id long, n_shingles long, set_id long, bands array<long>")
 
-    wide = members.join(sets.select("set_id", "n_shingles", "samples", "sketch"), "set_id")
-    return by_key(wide, "bucket").mapInArrow(run, "a long, b long").distinct()
 
+def _buckets(sets: DataFrame) -> DataFrame:
+    """``bucket`` and ``_row`` of sets that share a band.
+
+    Close copies meet in many bands, and one bucket of each membership is enough.
+    A large bucket is cut into blocks, and each pair of its blocks is a bucket of
+    its own, so every pair of sets still meets.
+    """
+    keyed = sets.select("set_id", ROW, "n_shingles", F.explode("bands").alias("band"))
+    members = F.sum(F.col("set_id").cast("decimal(38,0)")).alias("members")
+    bands = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), members, F.sum("n_shingles").alias("size")).where("n > 1")
+    bands = bands.groupBy("n", "members", "size").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    placed = keyed.join(bands.select("band", blocks.alias("blocks")), "band")
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return placed.select(ROW, "set_id", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
 
-def _shingles(texts: DataFrame) -> DataFrame:
-    """``set_id`` and the full shingle set of each text."""
+
+def _links(texts: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) of set ids that connect all linked sets of each bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            sets = [s.view(np.int64) for s in shingle_sets(batch["text"], SHINGLE_WORDS)]
-            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
+        for group in grouped(batches, "bucket"):
+            sets = [s for b in text_slices(group.to_batches(), "text") for s in shingle_sets(b["text"], SHINGLE_WORDS)]
+            links = spanning_links(sets, min_percent)
+            if links:
+                a, b = group["set_id"].to_numpy()[np.array(links)].T
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
-    return texts.select("set_id", "text").mapInArrow(run, "set_id long, shingles array<long>")
+    return by_key(texts, "bucket").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -168,16 +157,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     order = F.struct(F.col("id").isNull().alias("unknown"), "id", ROW)
     one = prints.where("set_id is not null").groupBy("set_id").agg(F.min(order).alias("least"))
     chosen = saved(one.select("set_id", "least", F.col(f"least.{ROW}").alias(ROW)), "sets")
-    sets = prints.drop("set_id", "id").join(chosen.select("set_id", ROW), ROW)
-    pairs = saved(_candidates(saved(sets, "sketches"), min_percent / 100), "pairs")
-
-    asked = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    asked = saved(chosen.select("set_id", ROW).join(asked, "set_id"), "asked")
-    full = saved(_shingles(join_lookup(rows, asked, ROW)), "shingles")
-    side = lambda name: full.select(F.col("set_id").alias(name), F.col("shingles").alias(f"s{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    links = both.where(100 * shared >= min_percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+    buckets = saved(_buckets(prints.drop("set_id", "id").join(chosen.select("set_id", ROW), ROW)), "buckets")
+    links = _links(rows.select(ROW, "text").join(buckets, ROW), min_percent)
 
     roots = saved(components(links), "components")
     rooted = chosen.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

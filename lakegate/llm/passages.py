@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import ROW, by_key, grouped, join_lookup, saved, text_slices, with_row
+from lakegate.llm.common import ROW, grouped, saved, text_slices, with_row
 from lakegate.llm.words import mix, powers, text_bytes
 
 SPAN = 200
@@ -138,7 +138,7 @@ def _partial(rows: DataFrame, copies: DataFrame, span: int, keep_first: bool) ->
         columns = [table[ROW].to_numpy()[owner[first]], base.astype(np.int32), (base + last - first + span).astype(np.int32)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [ROW, "start", "stop"])
 
-    pieces = join_lookup(rows, asked, ROW, row_bytes=1000).mapInArrow(cut, f"name long, {ROW} long, start int, n long, data binary")
+    pieces = rows.join(asked, ROW).mapInArrow(cut, f"name long, {ROW} long, start int, n long, data binary")
     ordered = pieces.repartition("name").sortWithinPartitions("name", ROW, "start")
     return ordered.mapInArrow(match, f"{ROW} long, start int, stop int")
 
@@ -183,16 +183,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", span: int = SPAN, keep_f
     rows = whole.select(ROW, F.coalesce(F.col(text), F.lit("")).alias("text"))
     every = saved(_stretches(rows, span), "stretches")
     names = saved(every.groupBy("name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("name"), "names")
-    shared = saved(join_lookup(every, names, "name", row_bytes=24), "shared")
+    shared = saved(every.join(names, "name"), "shared")
     place = F.struct(ROW, "start", "strings")
     contents = saved(shared.groupBy("name", "content").agg(F.min(place).alias("one"), F.count(F.lit(1)).alias("n")), "contents")
     other = F.col("one") != place if keep_first else F.lit(True)
-    same = join_lookup(shared, contents.where("n > 1").select("content", F.col("name").alias("_name"), "one"), "content", row_bytes=56)
-    complete = same.where((F.col("name") == F.col("_name")) & other).select(ROW, "start", (F.col("start") + F.col("strings") + span - 1).alias("stop"))
+    same = shared.join(contents.where("n > 1").select("name", "content", "one"), ["name", "content"])
+    complete = same.where(other).select(ROW, "start", (F.col("start") + F.col("strings") + span - 1).alias("stop"))
     mixed = contents.groupBy("name").agg(F.count(F.lit(1)).alias("d")).where("d > 1").select("name")
     copies = contents.join(mixed, "name").select("name", "n", "one.*")
     spans = saved(_merged(complete.unionByName(_partial(rows, copies, span, keep_first))), "spans")
-    found = join_lookup(whole, spans, ROW, "left", row_bytes=200)
+    found = whole.join(spans, ROW, "left")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return found.withColumns(
         {
