@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm import near_duplicates, packing, passages, quality
-from lakegate.llm.common import ROW, saved, with_row
+from lakegate.llm.common import ROW, join_texts, saved, with_row
 from lakegate.llm.tokens import tokenizer_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -20,14 +20,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Keep the documents that pass the base rules and are no outliers in their language and source."""
     rows = with_row(docs.select(*COLUMNS))
     kept = saved(quality.judge(rows, keep=(ROW,)).where("kept").select(ROW), "kept")
-    return rows.join(kept, ROW).select(*COLUMNS)
+    return join_texts(rows, kept).select(*COLUMNS)
 
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     docs = docs.select(*COLUMNS)
     kept = saved(near_duplicates.near_duplicates(docs).where("first").select(ROW), "kept")
-    return with_row(docs).join(kept, ROW).select(*COLUMNS)
+    return join_texts(with_row(docs), kept).select(*COLUMNS)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

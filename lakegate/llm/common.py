@@ -71,3 +71,8 @@ def grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 def by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Rows with equal keys side by side in one partition, in key order."""
     return df.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def join_texts(texts: DataFrame, found: DataFrame, on: str = ROW, how: str = "inner") -> DataFrame:
+    """Join results about rows to their texts by shuffling both, with the same plan at every size."""
+    return texts.join(found.hint("merge"), on, how)

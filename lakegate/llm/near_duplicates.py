@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import ROW, by_key, grouped, saved, text_slices, with_row
+from lakegate.llm.common import ROW, by_key, grouped, join_texts, saved, text_slices, with_row
 from lakegate.llm.components import components
 from lakegate.llm.words import mix, shingle_sets
 
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     one = prints.where("set_id is not null").groupBy("set_id").agg(F.min(order).alias("least"))
     chosen = saved(one.select("set_id", "least", F.col(f"least.{ROW}").alias(ROW)), "sets")
     buckets = saved(_buckets(prints.drop("set_id", "id").join(chosen.select("set_id", ROW), ROW)), "buckets")
-    links = _links(rows.select(ROW, "text").join(buckets, ROW), min_percent)
+    links = _links(join_texts(rows.select(ROW, "text"), buckets), min_percent)
 
     roots = saved(components(links), "components")
     rooted = chosen.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import ROW, grouped, saved, text_slices, with_row
+from lakegate.llm.common import ROW, grouped, join_texts, saved, text_slices, with_row
 from lakegate.llm.words import mix, powers, text_bytes
 
 SPAN = 200
@@ -138,7 +138,7 @@ def _partial(rows: DataFrame, copies: DataFrame, span: int, keep_first: bool) ->
         columns = [table[ROW].to_numpy()[owner[first]], base.astype(np.int32), (base + last - first + span).astype(np.int32)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [ROW, "start", "stop"])
 
-    pieces = rows.join(asked, ROW).mapInArrow(cut, f"name long, {ROW} long, start int, n long, data binary")
+    pieces = join_texts(rows, asked).mapInArrow(cut, f"name long, {ROW} long, start int, n long, data binary")
     ordered = pieces.repartition("name").sortWithinPartitions("name", ROW, "start")
     return ordered.mapInArrow(match, f"{ROW} long, start int, stop int")
 
@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", span: int = SPAN, keep_f
     mixed = contents.groupBy("name").agg(F.count(F.lit(1)).alias("d")).where("d > 1").select("name")
     copies = contents.join(mixed, "name").select("name", "n", "one.*")
     spans = saved(_merged(complete.unionByName(_partial(rows, copies, span, keep_first))), "spans")
-    found = whole.join(spans, ROW, "left")
+    found = join_texts(whole, spans, how="left")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return found.withColumns(
         {
