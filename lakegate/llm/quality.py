@@ -58,11 +58,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 # The transformed statistics: name, value, and the least standard deviation that a group is taken to have.
 # Shares go through log(1 + 20 x), so that a few odd words weigh little and many weigh much.  The mean word
 # length leans on 100 words of five characters, so that short texts do not stand out by chance.
-FEATURES: dict[str, tuple[Column, float]] = {
-    "f0": (F.log((F.col("word_chars") + 500) / (F.col("n_words") + 100)), 0.08),
-    "f1": (F.log1p(20 * F.col("n_symbols") / F.greatest("n_words", F.lit(1))), 0.25),
-    "f2": (F.log1p(20 * F.col("n_dup_lines") / F.greatest("n_words", F.lit(1))), 0.25),
-    "f3": (F.log1p(20 * F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.4),
+FEATURES: dict[str, tuple[str, float]] = {
+    "f0": ("ln((word_chars + 500) / (n_words + 100))", 0.08),
+    "f1": ("log1p(20 * n_symbols / greatest(n_words, 1))", 0.25),
+    "f2": ("log1p(20 * n_dup_lines / greatest(n_words, 1))", 0.25),
+    "f3": ("log1p(20 * n_repeat_words / greatest(n_words, 1))", 0.4),
 }
 MEDIAN_CHI2 = 3.357  # of four degrees of freedom
 CUTOFF_CHI2 = 28.47  # its quantile 0.99999
@@ -165,7 +165,7 @@ def judge(
     stats = saved(text_statistics(inner, "_text").drop("_text"), "statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
-    rows = stats.where(~F.col("base_failed")).withColumns({n: value for n, (value, _) in FEATURES.items()})
+    rows = stats.where(~F.col("base_failed")).withColumns({n: F.expr(value) for n, (value, _) in FEATURES.items()})
     rows = _group("_lang", "_source", min_group, rows)
     judged = _distances(rows, robust_fit(rows)).withColumnRenamed("_d", "distance")
     names = [*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keep)], *counts, "base_failed"]
