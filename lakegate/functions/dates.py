@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
-DMY_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})\z"
+DMY_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
 LEADING_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})"
 LEADING_DMY_DATE = r"^(\d{2})/(\d{2})/(\d{4})"
 

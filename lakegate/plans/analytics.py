@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions import dates
-from lakegate.operators import geo, series, sketches
+from lakegate.operators import geo, series
 from lakegate.operators.summaries import count_by, require_present, share_of_total
 from lakegate.plans import incidents as inc
 from lakegate.session import cut_lineage
@@ -181,17 +181,17 @@ def reporting_lag_quantiles_approx(spark: SparkSession, tables_dir: str, silver_
 def heavy_hitter_barrios_approx(spark: SparkSession, tables_dir: str, share: float = 0.02, silver_df: DataFrame | None = None) -> DataFrame:
     """Neighbourhood codes holding at least ``share`` of the rows with a code, in one pass.
 
-    A Misra-Gries summary with 1 / (share / 4) counters per task (200 for 2%)
-    undercounts any code by at most a quarter of ``share`` of the rows, so
-    reporting codes whose estimate reaches three quarters of ``share`` keeps
-    every code at ``share`` or more and none below three quarters of it.
-    Memory per task stays bounded however many distinct codes there are.
+    One aggregate counts the rows and keeps a frequent-items sketch of bounded
+    size, whose estimates are off by far less than a quarter of ``share`` of the
+    rows.  Codes whose estimate reaches three quarters of ``share`` are reported, so
+    every code at ``share`` or more is there.
     """
-    counters = int(round(4 / share)) - 1
-    s = require_present(_silver(spark, tables_dir, silver_df), "codigo_barrio")
-    items = sketches.frequent_items(s, "codigo_barrio", counters)
-    return items.where(F.col("approx_count") >= F.col("rows") * F.lit(0.75 * share)).select(
-        F.col("item").alias("codigo_barrio"), F.col("approx_count").alias("approx_cases")
+    present = require_present(_silver(spark, tables_dir, silver_df), "codigo_barrio")
+    top, tracked = int(2 / share), int(200 / share)
+    found = present.agg(F.expr(f"approx_top_k(codigo_barrio, {top}, {tracked})").alias("items"), F.count(F.lit(1)).alias("rows"))
+    items = found.select("rows", F.explode("items").alias("i"))
+    return items.where(F.col("i.count") >= F.col("rows") * F.lit(0.75 * share)).select(
+        F.col("i.item").alias("codigo_barrio"), F.col("i.count").alias("approx_cases")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakegate.operators.summaries import count_by, require_present, sort_desc
 from lakegate.plans import incidents as inc
-from lakegate.session import fresh_dir
+from lakegate.session import fresh_dir, shared_dir
 from lakegate.sources.tables import read_table, write_table
 
 
@@ -51,16 +51,21 @@ def write_gold(spark: SparkSession, silver_df: DataFrame, paths: dict[str, str])
     return written
 
 
-def gold_cases_by_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the cases-per-modality gold table and return it as written."""
-    path = fresh_dir(spark, inc.GOLD_CASES)
+def gold_path(spark: SparkSession, name: str) -> str:
+    """The fixed place of a gold table under the shared folder."""
+    return f"{shared_dir(spark)}/lakegate/gold/{name}"
+
+
+def gold_cases_by_modality(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the cases-per-modality gold table, replacing the one of an earlier run, and return it as written."""
+    path = path or gold_path(spark, inc.GOLD_CASES)
     write_table(cases_by_modality(inc.silver(spark, tables_dir)), path, single_file=True, order_by=cases_order())
     return read_table(spark, path)
 
 
-def gold_mean_age_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the mean-age-per-sex gold table and return it as written."""
-    path = fresh_dir(spark, inc.GOLD_AGE)
+def gold_mean_age_by_sex(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the mean-age-per-sex gold table, replacing the one of an earlier run, and return it as written."""
+    path = path or gold_path(spark, inc.GOLD_AGE)
     write_table(mean_age_by_sex(inc.silver(spark, tables_dir)), path, single_file=True)
     return read_table(spark, path)
 

@@ -111,16 +111,35 @@ def test_canonical_categories_merge_spellings(spark, sf001):
         assert rows["prestamo gota a gota"].variants >= 1
 
 
-def test_frequent_items_error_bound(spark):
-    from lakegate.operators import sketches
-
+def test_frequent_codes_error_bound(spark):
     # Made-up skewed column: one hot value, a few warm ones and a long tail.
     values = ["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(300)] + [f"tail{i}" for i in range(4000)]
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "v string").repartition(7)
-    got = {r.item: (r.approx_count, r.rows) for r in sketches.frequent_items(df, "v", 49).collect()}
-    n = len(values)
-    assert all(rows == n for _, rows in got.values())
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "codigo_barrio string").repartition(7)
+    got = {r.codigo_barrio: r.approx_cases for r in analytics.heavy_hitter_barrios_approx(spark, "", silver_df=df).collect()}
     exact = {"hot": 3000, **{f"warm{i}": 300 for i in range(5)}}
-    for item, count in exact.items():
-        assert item in got and count - n / 50 <= got[item][0] <= count
-    assert all(c <= 1 for item, (c, _) in got.items() if item.startswith("tail"))
+    assert got.keys() == exact.keys()
+    assert all(abs(got[item] - count) <= len(values) / 50 for item, count in exact.items())
+
+
+def test_classifier_scores_rows_without_a_known_modality(spark):
+    # Made-up accounts of incidents.
+    texts = [("phone", "a call from an unknown number"), ("letter", "a note under the door")] * 5
+    model = models.fit_modality_model(spark.createDataFrame(texts, "modalidad string, descripcion string"))
+    rows = spark.createDataFrame([(None, "a call at night"), ("new", "a note")], "modalidad string, descripcion string")
+    got = {r.descripcion: r.predicted for r in models.predict_modality(model, rows).collect()}
+    assert got == {"a call at night": "phone", "a note": "letter"}
+
+
+def test_empty_silver_gives_no_forecast_and_no_clusters(spark, sf001):
+    from lakegate.plans import incidents
+
+    empty = incidents.silver(spark, sf001).limit(0)
+    assert models.monthly_case_forecast(spark, sf001, silver_df=empty).count() == 0
+    assert models.kmeans_coordinate_hotspots(spark, sf001, silver_df=empty).count() == 0
+
+
+def test_gold_table_is_replaced(spark, sf001, scratch):
+    from lakegate.plans import gold
+
+    first = gold.gold_cases_by_modality(spark, sf001, scratch).count()
+    assert gold.gold_cases_by_modality(spark, sf001, scratch).count() == first > 0
