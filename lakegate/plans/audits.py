@@ -308,7 +308,8 @@ def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = files.where(F.col("replaces_file_id").isNotNull()).select(
         F.col(inc.FILE_COLUMN).alias("_resend"), F.col("replaces_file_id").alias("_orig_id")
     ).join(files.select(F.col("file_id").alias("_orig_id"), F.col(inc.FILE_COLUMN).alias("_orig")), "_orig_id")
-    rows = inc.cleaned_reports(spark, tables_dir).where(F.col("id_caso").isNotNull())
+    paired = pairs.select(F.explode(F.array("_resend", "_orig")).alias(inc.FILE_COLUMN)).distinct()
+    rows = inc.cleaned_reports(spark, tables_dir).where(F.col("id_caso").isNotNull()).join(paired, inc.FILE_COLUMN, "left_semi")
     cols = [c for c in inc.bronze_columns(rows) if c not in ("id_caso", "fecha_ingestion")]
     content = rows.groupBy(inc.FILE_COLUMN, "id_caso").agg(F.min(F.struct(*[quoted(c) for c in cols])).alias("_c"))
     resend_side = content.join(pairs, content[inc.FILE_COLUMN] == pairs["_resend"]).select(
@@ -342,6 +343,44 @@ def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resent_file_column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every re-sent file and column, how many of its cases the column changed for.
+
+    A column changed for a case when the two files hold different sets of values
+    for it, NULL counting as a value.  Values are lined up by grouping on (case,
+    column, value), so copies collapse before the shuffle and no set is gathered.
+    """
+    files = inc.manifest(spark, tables_dir)
+    original = files.select(F.col("file_id").alias("replaces_file_id"), F.col(inc.FILE_COLUMN).alias("_orig"))
+    pairs = files.select("file_id", inc.FILE_COLUMN, "replaces_file_id").join(original, "replaces_file_id").drop("replaces_file_id").distinct()
+    sides = pairs.select("file_id", inc.FILE_COLUMN, F.lit(True).alias("_new")).unionByName(
+        pairs.select("file_id", F.col("_orig").alias(inc.FILE_COLUMN), F.lit(False).alias("_new"))
+    )
+    rows = inc.cleaned_reports(spark, tables_dir).where(F.col("id_caso").isNotNull()).join(sides, inc.FILE_COLUMN)
+    cols = [c for c in inc.bronze_columns(inc.reports(spark, tables_dir)) if c not in ("id_caso", "fecha_ingestion")]
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).alias("value")) for c in cols])).alias("_cell")
+    values = rows.select("file_id", "id_caso", "_new", cells).groupBy("file_id", "id_caso", "_cell.column_name", "_cell.value")
+    case_columns = (
+        values.agg(F.bool_or("_new").alias("_in_new"), F.bool_or(~F.col("_new")).alias("_in_old"))
+        .groupBy("file_id", "id_caso", "column_name")
+        .agg(F.bool_or("_in_new").alias("_new"), F.bool_or("_in_old").alias("_old"), F.bool_or(F.col("_in_new") != F.col("_in_old")).alias("_changed"))
+        .where("_new and _old and _changed")
+    )
+    # At most one name per column; the NULL name counts the case itself.
+    cases = case_columns.groupBy("file_id", "id_caso").agg(F.collect_list("column_name").alias("_names"))
+    counts = cases.select("file_id", F.explode(F.concat("_names", F.array(F.lit(None).cast("string")))).alias("column_name"))
+    counts = counts.groupBy("file_id", "column_name").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = counts.where("column_name is null").select("file_id", F.col("_n").alias("changed_cases"))
+    every = pairs.select("file_id", inc.FILE_COLUMN, F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return every.join(counts, ["file_id", "column_name"], "left").join(per_file, "file_id", "left").select(
+        "file_id",
+        inc.FILE_COLUMN,
+        "column_name",
+        F.coalesce("_n", F.lit(0)).cast("long").alias("changes"),
+        F.coalesce("changed_cases", F.lit(0)).cast("long").alias("changed_cases"),
+    )
+
+
 def barrio_code_name_conflicts(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Neighbourhood codes written with more than one name in silver.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.functions.numbers import as_number, is_positive_whole
@@ -91,6 +91,11 @@ def with_landing(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(files.select(FILE_COLUMN, "file_id", "landed_at"), FILE_COLUMN, "left")
 
 
+def newest_landing_first() -> list[Column]:
+    """Sort keys of rows from ``with_landing``: latest landing time, then larger file id, unlisted files last."""
+    return [F.col("landed_at").isNull(), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - landed_at"), -F.col("file_id")]
+
+
 def age_rows(silver_df: DataFrame) -> DataFrame:
     """Silver rows counted for the mean age: sex present, age numeric and above 0 once truncated.
 

@@ -55,11 +55,11 @@ def landed_stream(
 def clean_stream(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Streaming silver rows: a raw row equal to an earlier one is dropped, the rest cleaned.
 
-    The deduplication keeps every distinct raw row seen in its state (no
-    watermark: an exact copy arriving years later is still dropped).  For very
-    large histories use the RocksDB state store provider.
+    The deduplication keeps a digest of every distinct raw row seen in its state
+    (no watermark: an exact copy arriving years later is still dropped).  For
+    very large histories use the RocksDB state store provider.
     """
-    raw = stream.select(*[quoted(c) for c in columns]).dropDuplicates(list(columns))
+    raw = stream.select(*[quoted(c) for c in columns], versions.fingerprint(columns).alias("_fp")).dropDuplicates(["_fp"]).drop("_fp")
     return cleaning.normalize_names(cleaning.drop_empty_rows(cleaning.clean_cells(raw, NULL_TOKENS)))
 
 
@@ -75,13 +75,16 @@ def start_silver(stream: DataFrame, columns: Sequence[str], sink: str, checkpoin
 
 
 def start_cases_by_modality(stream: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> StreamingQuery:
-    """Keep the cases-per-modality table current; every batch rewrites the (small) table."""
+    """Keep the cases-per-modality table current; each batch writes the (small) table anew.
+
+    Read it with ``newest_batch``; earlier versions stay, so readers never find it missing.
+    """
     counts = clean_stream(stream, columns).where(F.col("modalidad").isNotNull()).groupBy("modalidad").agg(
         F.count(F.lit(1)).alias("total_casos")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+        batch.coalesce(1).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
     return counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint).start()
 
@@ -101,6 +104,12 @@ def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> D
     return df
 
 
+def newest_batch(spark: SparkSession, sink: str) -> DataFrame:
+    """The output of the newest batch under ``sink``."""
+    batches = read_table(spark, sink)
+    return batches.where(F.col(BATCH) == batches.agg(F.max(BATCH)).first()[0]).drop(BATCH)
+
+
 def start_quality_per_file(
     stream: DataFrame, suite: quality.Suite, columns: Sequence[str], sink: str, checkpoint: str
 ) -> StreamingQuery:
@@ -140,8 +149,8 @@ def start_first_report_per_case(
     def reduce(batch: DataFrame, batch_id: int) -> None:
         rows = cleaning.clean_rows(batch.select(*[quoted(c) for c in columns], inc.FILE_COLUMN), NULL_TOKENS, keep=(inc.FILE_COLUMN,))
         rows = inc.with_landing(rows.where(F.col("id_caso").isNotNull()), files)
-        first = versions.latest_by_key(rows, "id_caso", ["landed_at", "file_id"], data, carry=[inc.FILE_COLUMN], earliest=True)
-        first.select(*columns, inc.FILE_COLUMN).coalesce(1).write.mode("overwrite").parquet(_batch_path(candidates, batch_id))
+        first = versions.first_by_key(rows, "id_caso", [F.col("landed_at"), F.col("file_id")], data, [inc.FILE_COLUMN])
+        first.select(*columns, inc.FILE_COLUMN).repartition(1).write.mode("overwrite").parquet(_batch_path(candidates, batch_id))
 
     q1 = stream.writeStream.foreachBatch(reduce).option("checkpointLocation", f"{checkpoint}/candidates").start()
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, inc.FILE_COLUMN]])

@@ -140,3 +140,59 @@ def test_analytics_read_a_published_silver(spark, sf001, scratch):
         a = job(spark, sf001)
         b = job(spark, sf001, silver_df=published)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_rerun_takes_over_the_stopped_run(spark, sf001, scratch):
+    good, suite = _passing_bronze(spark, sf001), inc.suite(spark, sf001)
+    stopped = refresh.refresh(spark, good.limit(10), suite, scratch, through="silver")
+    refresh.refresh(spark, good, suite, scratch, run_id=stopped.run_id)
+    assert os.listdir(os.path.join(_local(scratch), "runs")) == [stopped.run_id]
+    silver_now = read_table(spark, refresh.current_paths(spark, scratch)["silver"])
+    assert silver_now.count() == inc.silver_of(good).count()
+
+
+def test_failed_gate_keeps_its_report(spark, sf001, scratch):
+    outcome = refresh.gated_refresh(spark, sf001, f"{scratch}/lake", f"{scratch}/report").collect()
+    assert not any(r.published for r in outcome) and not os.path.exists(_local(f"{scratch}/lake"))
+    assert read_table(spark, f"{scratch}/report").count() == refresh.quality_gate_bronze(spark, sf001).count()
+
+
+def test_silver_gate_stops_gold(spark, sf001, scratch):
+    suite = inc.suite(spark, sf001)
+    lenient = quality.Suite("columns only", tuple(r for r in suite.rules if r.kind == "columns"))
+    good = _passing_bronze(spark, sf001)
+    first = refresh.publish_checked(spark, good, suite, lenient, scratch, f"{scratch}/reports/1")
+    assert all(published for _, published, _, _ in first)
+    before = read_table(spark, f"{scratch}/{inc.GOLD_CASES}").collect()
+    bad = good.where("sexo is not null").withColumn("cantidad", F.lit("2"))
+    second = refresh.publish_checked(spark, bad, lenient, suite, scratch, f"{scratch}/reports/2")
+    assert second[0] == ("silver", True, inc.silver_of(bad).count(), [])
+    assert all(o[1:3] == (False, None) and 6 in o[3] for o in second[1:])
+    assert read_table(spark, f"{scratch}/{inc.GOLD_CASES}").collect() == before
+
+
+def test_merging_files_one_by_one_equals_a_rebuild(spark, scratch):
+    names = ["b", "a", "c"]  # "c" landed before "b"
+    files = spark.sql(
+        "select * from values ('a', 1L, timestamp_ntz'2024-01-01 00:00:00'), ('b', 2L, timestamp_ntz'2024-03-01 00:00:00'),"
+        " ('c', 3L, timestamp_ntz'2024-02-01 00:00:00') t(archivo, file_id, landed_at)"
+    )
+    cols = ["id_caso", "fecha_ingestion", "modalidad", "edad", "codigo_barrio"]
+    rows = spark.createDataFrame(
+        [("1", "x", "m", "30", None, "a"), ("1", "y", "n", "30", None, "b"), ("1", "z", "m", "31", None, "c"),
+         ("2", "x", "m", None, "7", "a"), ("2", "y", "m", None, "7", "b"), ("3", "z", None, None, None, "c"), ("1", "y", "k", "9", None, "b")],
+        ", ".join(f"{c} string" for c in [*cols, "archivo"]),
+    )
+    keyed = inc.with_landing(rows, files)
+    latest = lineage.latest_cases(keyed.where("false"), cols)
+    history = lineage.case_versions(keyed.where("false"), cols)
+    for i, name in enumerate(names):
+        latest = lineage.merge_latest(latest, rows.where(F.col("archivo") == name), files)
+        history = lineage.merge_history(history, keyed.where(F.col("archivo").isin(names[: i + 1])), [name], cols)
+    key = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert key(latest) == key(lineage.latest_cases(keyed, cols))
+    assert {r.id_caso: (r.archivo, r.modalidad) for r in latest.collect()} == {"1": ("b", "k"), "2": ("b", "m"), "3": ("c", None)}
+    assert key(history) == key(lineage.case_versions(keyed, cols))
+    assert sorted((r.id_caso, r.version, r.archivo) for r in history.collect()) == [
+        ("1", 1, "a"), ("1", 2, "c"), ("1", 3, "b"), ("1", 4, "b"), ("2", 1, "a"), ("3", 1, "c")
+    ]
