@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -119,14 +120,20 @@ def decode(tokens: DataFrame, ranks: str, ids: str = "ids", out: str = "decoded"
         pieces = _pieces(ranks)
         for batch in batches:
             column = batch[ids]
-            spans = zip(column.offsets.to_pylist(), column.offsets.to_pylist()[1:], column.is_valid().to_pylist())
-            texts = [b"".join(map(pieces.__getitem__, column.values[a:b].to_pylist())) if ok else None for a, b, ok in spans]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, out])
+            found = pieces.take(column.values)
+            # The tokens' bytes lie end to end, so a text only needs to know where it starts and ends.
+            ends = np.append(np.int32(0), np.cumsum(pc.binary_length(found), dtype=np.int32))
+            buffers = [None, pa.py_buffer(ends[column.offsets.to_numpy()]), found.buffers()[2] or pa.py_buffer(b"")]
+            texts = pa.Array.from_buffers(pa.binary(), len(column), buffers)
+            texts = pc.if_else(column.is_valid(), texts, pa.scalar(None, pa.binary()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, out])
 
     schema = ", ".join(f"`{n}` {t}" for n, t in [*tokens.dtypes, (out, "binary")])
     return tokens.mapInArrow(run, schema)
 
 
 @functools.lru_cache(maxsize=2)
-def _pieces(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
+def _pieces(path: str) -> pa.BinaryArray:
+    """The bytes of each id, at the place that the id names; unused ids have none."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
