@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,16 +61,21 @@ def match_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, mi
 
     def best(text: str) -> tuple[float, str | None]:
         top = (0.0, None)
-        lines = text.split("\n")
-        for part in [*lines, text] if len(lines) > 1 else lines:
-            terms = _terms(part)
-            if len(vocabulary.intersection(terms)) > 1:
-                vector = weigh(terms)
-                size = norm(vector)
-                for name, (template, length) in known.items():
-                    score = sum(w * vector.get(t, 0.0) for t, w in template.items()) / (size * length)
-                    if score >= min_cosine:
-                        top = max(top, (score, name))
+        parts = [_terms(line) for line in text.split("\n")]
+        if len(parts) > 1:
+            parts.append(list(chain.from_iterable(parts)))
+        for terms in parts:
+            shared = list(filter(vocabulary.__contains__, terms))
+            vector = weigh(shared)
+            if len(vector) < 2:
+                continue
+            scores = {name: sum(w * vector.get(t, 0.0) for t, w in template.items()) / length for name, (template, length) in known.items()}
+            # Terms outside the templates weigh least where none repeats; most texts are too far away even then.
+            least = math.sqrt(norm(vector) ** 2 + (len(terms) - len(shared)) * idf[""] ** 2)
+            if max(scores.values()) < (min_cosine - 1e-9) * least:
+                continue
+            size = norm(weigh(terms))
+            top = max([top, *((score / size, name) for name, score in scores.items() if score >= min_cosine * size)])
         return top
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
