@@ -114,6 +114,14 @@ def test_byte_pairs_match_the_library(docs, texts):
     assert Counter(bytes(r.decoded) for r in got) == Counter((t[1] or "").encode() for t in texts)
 
 
+def test_decoding_keeps_null_and_empty_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = bpe.read_ranks(path)
+    rows = [(1, [ranks[b"a"], ranks[b"b"]]), (2, None), (3, []), (4, [ranks[b"c"]])]
+    found = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), path)
+    assert {r.doc_id: r.decoded and bytes(r.decoded) for r in found.collect()} == {1: b"ab", 2: None, 3: b"", 4: b"c"}
+
+
 def test_archives_round_trip(spark):
     pages = [(3, "u", "same"), (1, "u\r\n", "same"), (2, None, None), (5, "v", ""), (None, "w", "é" * 70000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
