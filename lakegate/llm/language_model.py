@@ -1,10 +1,15 @@
 """Score texts with a smoothed word n-gram model run as a weighted backoff automaton.
 
-The automaton's states are the word contexts seen often in training.  A frequent
-continuation follows an arc that carries its log probability.  Any other word first
-takes the failure arc to the next shorter context, which carries the backoff
-weight, and in the empty context has its exact discounted share of the training
-tokens.  Words never seen share the discounted mass as one unknown word.
+The automaton's states are the word contexts seen at least twice in training.  A
+continuation seen at least twice follows an arc that carries its probability.  Any
+other word first takes the failure arc to the next shorter context, which carries the
+mass that the longer one gives up, and in the empty context has its discounted share
+of the training tokens.  Words never seen share the discounted mass as one unknown word.
+
+The state after a word is the longest such context that ends there, so all tokens of a
+chunk of texts take their arcs at once.  No machine holds the whole model: each chunk
+sends the hashes of its n-grams to the tasks that add them up, and gets back the totals
+of exactly these.
 """
 
 from __future__ import annotations
@@ -17,15 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import ROW, saved, text_slices, with_row
-from lakegate.llm.words import words
+from lakegate.llm.common import ROW, grouped, saved, with_row
+from lakegate.llm.words import sequence_hashes, words
 
-ORDER = 3
-MIN_SHARE = 1e-5  # of all tokens, for words and n-grams in contexts; so each order has at most 100,000
+ORDER = 3  # at most 3, as the two lowest bits of a key hold the number of words
+LEAST = 2  # occurrences in training that make an n-gram an arc, whatever the size of the table
 DISCOUNT = 0.6
-CHUNK_ROWS = 4096
+CHUNK_ROWS = 1024
+BUCKET_BYTES = 8 << 20  # of text, for each group of n-grams that is added up at once
 END = 1  # the hash that stands for the end of a text
 
+_PARCEL = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("given", pa.binary())])
+_TOTALS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("totals", pa.binary()), ("size", pa.int64()), ("tokens", pa.int64())])
+_SCORES = pa.schema(
+    [("doc_id", pa.int64()), ("held_out", pa.bool_()), *((n, pa.int64()) for n in ("n_tokens", "n_known", "train_tokens")), ("base_score", pa.float64()), ("score", pa.float64())]
+)
+
 
 def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts with an end after each, and where each text starts."""
@@ -33,108 +45,87 @@ def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes.view(np.int64), found.offsets[1:], END), found.offsets + np.arange(len(found.offsets))
 
 
-def _index(sorted_values: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Places from 1 in a sorted array, and 0 for values that are not there."""
-    if not len(sorted_values):
-        return np.zeros(len(values), np.int64)
-    at = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
-    return np.where(sorted_values[at] == values, at + 1, 0)
-
-
-def fit(texts: DataFrame, vocabulary: np.ndarray, least: float, order: int = ORDER) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Codes and counts of the n-grams of 2 to ``order`` words that occur ``least`` times.
+class Chunk:
+    """The n-grams of some texts.
 
-    An n-gram is no more frequent than its parts, so each pass counts only those whose
-    context and words were kept before.  The code is the context's place times
-    (words + 1) plus the last word's place.
-    """
-    levels: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(2, order + 1):
-        kept = [codes for codes, _ in levels]
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, "text"):
-                stream = token_stream(batch["text"])[0]
-                ids = _index(vocabulary, stream)
-                context = np.where(stream == END, 0, ids)
-                for codes in kept:
-                    context = np.where(stream[1:] == END, 0, _index(codes, context[:-1] * (len(vocabulary) + 1) + ids[1:]))
-                    context, ids, stream = context, ids[1:], stream[1:]
-                both = (context[:-1] > 0) & (ids[1:] > 0)
-                kinds, counts = np.unique(context[:-1][both] * (len(vocabulary) + 1) + ids[1:][both], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(counts)], ["code", "n"])
-
-        sums = texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        found = sums.where(F.col("n") >= least).toPandas().sort_values("code")  # at most 1 / MIN_SHARE rows
-        levels.append((found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)))
-    return levels
-
-
-class Automaton:
-    """Arcs and failure arcs between contexts; context 0 is the empty one.
-
-    ``arcs`` maps (state, word) as one number to the next state and a weight, and
-    ``failure`` a state to the next shorter context and the backoff weight.
+    ``kinds`` holds their sorted distinct keys, after a 0 for "none", and ``at[k]`` for
+    every token the place there of the n-gram of k + 1 words that ends with it.
     """
 
-    def __init__(self, shares: np.ndarray, counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.width = len(shares) + 1
-        self.arcs: dict[int, tuple[int, float]] = {}
-        self.failure: list[tuple[int, float]] = [(0, 0.0)] * self.width
-        base = 0  # the first state of the contexts one word shorter than this level's n-grams
-        for codes, seen in levels:
-            first = len(self.failure)
-            context, word = codes // self.width, codes % self.width
-            share = (seen - DISCOUNT) / counts[context - 1] if len(codes) else np.zeros(0)
-            below = np.array([self.probability(self.failure[base + c][0], w, shares) for c, w in zip(context.tolist(), word.tolist())])
-            taken, covered = np.bincount(context, share, minlength=1), np.bincount(context, below, minlength=1)
-            for c in np.unique(context).tolist():
-                weight = max(1e-9, 1 - taken[c]) / max(1e-9, 1 - covered[c])
-                self.failure[base + c] = self.failure[base + c][0], math.log10(weight)
-            for i, (c, w, p) in enumerate(zip(context.tolist(), word.tolist(), share.tolist())):
-                self.arcs[(base + c) * self.width + w] = first + i, math.log10(p)
-                self.failure.append((self.after(self.failure[base + c][0], w), 0.0))
-            base, counts = first - 1, seen
-
-    def after(self, state: int, word: int) -> int:
-        """The longest context that ends in ``word`` after ``state``."""
-        while state:
-            arc = self.arcs.get(state * self.width + word)
-            if arc:
-                return arc[0]
-            state = self.failure[state][0]
-        return word
-
-    def probability(self, state: int, word: int, shares: np.ndarray) -> float:
-        weight = 0.0
-        while state:
-            arc = self.arcs.get(state * self.width + word)
-            if arc:
-                return 10 ** (weight + arc[1])
-            state, more = self.failure[state]
-            weight += more
-        return 10**weight * shares[word - 1]
-
-    def score(self, tokens: list[int], single: list[float]) -> float:
-        """Log10 probability of a text, in one pass that carries the state.
-
-        ``tokens`` holds places in the vocabulary, 0 for other words, and ``single``
-        each token's log10 probability in the empty context.
-        """
-        state, total, arcs, failure, width = 0, 0.0, self.arcs, self.failure, self.width
-        for word, alone in zip(tokens, single):
-            while state:
-                arc = arcs.get(state * width + word) if word else None
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                state, weight = failure[state]
-                total += weight
-            else:
-                total += alone
-                state = word
-        return total
+    def __init__(self, table: pa.Table):
+        stream, self.starts = token_stream(table["text"].cast(pa.large_string()).combine_chunks())
+        sizes = np.diff(self.starts)
+        self.trained = np.repeat(~table["held"].to_numpy(), sizes)
+        before = np.arange(len(stream)) - np.repeat(self.starts[:-1], sizes)
+        keys = np.zeros((ORDER, len(stream)), np.uint64)
+        for k in range(ORDER):
+            hashes = sequence_hashes(stream.view(np.uint64), k + 1) if k else stream.view(np.uint64)
+            keys[k, k:] = (hashes & ~np.uint64(3)) | np.uint64(k + 1)
+            keys[k, before < k] = 0
+        self.kinds, at = np.unique(np.append(keys.ravel(), np.uint64(0)), return_inverse=True)
+        self.at = at[:-1].reshape(keys.shape)
+
+    def counts(self) -> np.ndarray:
+        """How often each kind occurs in the texts to learn from."""
+        return sum(np.bincount(at, self.trained, len(self.kinds)) for at in self.at)
+
+    def contexts(self, counts: np.ndarray) -> np.ndarray:
+        """Which kinds are states of the automaton."""
+        return (counts >= LEAST) & ((self.kinds & np.uint64(3)) < ORDER) & (self.kinds > 0)
+
+    def given_up(self, counts: np.ndarray) -> np.ndarray:
+        """What the continuations in the texts to learn from leave to shorter contexts, for each kind as a context."""
+        mass = np.zeros(len(self.kinds))
+        for shorter, at in zip(self.at[:-1], self.at[1:]):
+            left = np.where(counts[at] >= LEAST, DISCOUNT / np.maximum(counts[at], 1), 1.0) * (self.trained & (at > 0))
+            mass += np.bincount(shorter[:-1], left[1:], len(self.kinds))
+        return mass
+
+    def probabilities(self, counts: np.ndarray, mass: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """Each token's probability after the words before it; ``alone`` is that in the empty context."""
+        found, states = alone, self.contexts(counts)
+        for shorter, at in zip(self.at[:-1], self.at[1:]):
+            context = np.append(0, shorter[:-1])
+            times = np.maximum(counts[context], 1)
+            arc = np.where(counts[at] >= LEAST, counts[at] - DISCOUNT, 0.0)
+            found = np.where((at > 0) & states[context], (arc + mass[context] * found) / times, found)
+        return found
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Eight-byte values with all first bytes first, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type = np.float64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def _parcels(chunk: int, keys: np.ndarray, given: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Steps between sorted keys, and the keys' values, cut by the keys' upper ``bits``."""
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)] if len(keys) else [0]
+    spans = list(zip(cuts[:-1], cuts[1:]))
+    columns = [[int(bucket[a]) for a, _ in spans], [chunk] * len(spans), [_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], [_pack(given[a:b]) for a, b in spans]]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PARCEL)], schema=_PARCEL)
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """Answer every parcel of a bucket with the totals of its keys; the first also tells of the bucket's words."""
+    keys = [np.cumsum(_unpack(k, np.uint64)) for k in parcels["keys"].to_pylist()]
+    kinds, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(at, np.concatenate([_unpack(g) for g in parcels["given"].to_pylist()]))
+    totals = np.split(sums[at], np.cumsum([len(k) for k in keys])[:-1])
+    seen = sums[(kinds & np.uint64(3)) == 1]
+    rest = [0] * (len(keys) - 1)
+    columns = [parcels["chunk"], parcels["bucket"], [_pack(t) for t in totals], [int((seen > 0).sum()), *rest], [int(seen.sum()), *rest]]
+    return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, _TOTALS)], schema=_TOTALS)
+
+
+def _told(answers: pa.Table, about: int) -> np.ndarray:
+    """The totals of a chunk's keys, in the order of the keys."""
+    rows = sorted((b, t) for a, b, t in zip(*(answers[c].to_pylist() for c in ("about", "bucket", "totals"))) if a == about)
+    return np.concatenate([np.zeros(0), *(_unpack(t) for _, t in rows)])
 
 
 def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,76 +133,46 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
 
     One row per document: doc_id, held_out, n_tokens (words and one end), n_known
     (tokens seen in training), train_tokens, base_score (add-one unigram model) and
-    score (the automaton's log10 probability).  A null text is empty.  Token counts
-    are exact: each chunk of documents asks for the counts of its own words.
+    score (the automaton's log10 probability).  A null text is empty.
     """
-    rows = with_row(docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held")))
+    rows = with_row(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held")))
     place = F.col(ROW).bitwiseAND((1 << 33) - 1)
-    rows = rows.withColumn("chunk", F.shiftright(ROW, 33) * (1 << 21) + F.floor(place / CHUNK_ROWS))
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            found, chunks = words(batch["text"]), batch["chunk"].to_numpy()
-            sizes, held = np.diff(found.offsets), batch["held"].to_numpy(zero_copy_only=False)
-            for chunk in np.unique(chunks):
-                inside = np.repeat(chunks == chunk, sizes)
-                kinds, inverse = np.unique(found.hashes[inside], return_inverse=True)
-                seen = np.bincount(inverse, np.repeat(~held, sizes)[inside], minlength=len(kinds)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(kinds), chunk)), pa.array(kinds.view(np.int64)), pa.array(seen)], ["chunk", "word", "n"])
-
-    asked = saved(rows.select("text", "held", "chunk").mapInArrow(vocabulary, "chunk long, word long, n long"), "vocabulary")
-    seen = saved(asked.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0"), "word-counts")
-    texts, size, tokens = rows.where("not held").count(), *seen.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
-    size, tokens = size + (texts > 0), tokens + texts
-    common = seen.where(F.col("c") >= MIN_SHARE * tokens).toPandas()  # at most 1 / MIN_SHARE rows
-    common = np.array([*zip(common["word"], common["c"]), *([(END, texts)] if texts else [])], np.int64).reshape(-1, 2)
-    frequent, often = common[np.argsort(common[:, 0])].T.copy()
-    levels = fit(rows.where("not held"), frequent, max(2, MIN_SHARE * tokens))
+    rows = rows.withColumn("chunk", F.shiftright(ROW, 33) * (1 << 23) + F.floor(place / CHUNK_ROWS)).drop(ROW)
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = max(8, math.ceil(math.log2(size / BUCKET_BYTES + 1)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, "chunk"):
+            chunk = Chunk(table)
+            yield _parcels(table["chunk"][0].as_py(), chunk.kinds[1:], chunk.counts()[1:], bits)
+
+    def ask_mass(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(texts)
+        counts = np.append(0.0, _told(answers, 0))
+        states = chunk.contexts(counts)
+        return pa.Table.from_batches([_parcels(texts["chunk"][0].as_py(), chunk.kinds[states], chunk.given_up(counts)[states], bits)])
+
+    parcel, totals = "bucket long, chunk long, keys binary, given binary", "chunk long, bucket long, totals binary, size long, tokens long"
+    add_up = lambda parcels: parcels.groupBy("bucket").applyInArrow(_add_up, totals)
+    counted = saved(add_up(rows.select("text", "held", "chunk").mapInArrow(ask, parcel)), "ngram-counts")
+    size, tokens = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("size", "tokens"))).first()
+    counted = counted.select("chunk", "bucket", "totals", F.lit(0).alias("about"))
+    left = add_up(rows.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(ask_mass, parcel))
+    answers = counted.unionByName(left.select("chunk", "bucket", "totals", F.lit(1).alias("about")))
     unknown = DISCOUNT * size / tokens if size else 1.0  # the mass that all seen words give up
-    answers = asked.select("chunk", "word").distinct().join(seen, "word")
-
-    def judge(left: Iterator[pa.RecordBatch], right: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _automaton((often - DISCOUNT) / max(tokens, 1), often, levels)
-        known = [(b["word"].to_numpy(), b["c"].to_numpy()) for b in right]
-        names, c = (np.concatenate(x) for x in zip(*known)) if known else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        order = np.argsort(names)
-        names, c = np.append(names[order], 0), np.append(c[order], 0)
-        for batch in text_slices(left, "text"):
-            stream, starts = token_stream(batch["text"])
-            at = np.searchsorted(names[:-1], stream)
-            times = np.where(stream == END, texts, np.where(names[at] == stream, c[at], 0))
-            sums = lambda values: np.append(0, np.cumsum(values))[starts]
-            n = np.diff(starts)
-            base = np.diff(sums(np.log10(times + 1.0))) - n * math.log10(tokens + size + 1)
-            single = np.log10(np.where(times > 0, (times - DISCOUNT) / max(tokens, 1), unknown)).tolist()
-            places = _index(frequent, stream).tolist()
-            scores = np.array([model.score(places[a:b], single[a:b]) for a, b in zip(starts.tolist(), starts[1:].tolist())])
-            columns = [n, np.diff(sums(times > 0)), np.full(len(n), tokens), base, scores]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["held"], *map(pa.array, columns)], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_whole(judge), schema)
-
-
-def _whole(judge):
-    """Adapt a function on streams of batches to whole tables of a chunk."""
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(judge(iter(left.to_batches()), iter(right.to_batches())), _SCHEMA)
+    def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(texts)
+        counts, mass = np.append(0.0, _told(answers, 0)), np.zeros(len(chunk.kinds))
+        mass[chunk.contexts(counts)] = _told(answers, 1)
+        times = counts[chunk.at[0]]
+        alone = np.where(times > 0, (times - DISCOUNT) / max(tokens, 1), unknown)
+        sums = lambda values: np.add.reduceat(values, chunk.starts[:-1])
+        n = np.diff(chunk.starts)
+        base = sums(np.log10(times + 1)) - n * math.log10(tokens + size + 1)
+        scores = sums(np.log10(chunk.probabilities(counts, mass, alone)))
+        columns = [n, sums((times > 0).astype(np.int64)), np.full(len(n), tokens), base, scores]
+        return pa.table([texts["id"], texts["held"], *map(pa.array, columns)], schema=_SCORES)
 
-    return run
-
-
-_SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("held_out", pa.bool_()), *((n, pa.int64()) for n in ("n_tokens", "n_known", "train_tokens")), ("base_score", pa.float64()), ("score", pa.float64())]
-)
-
-
-_built: list = []
-
-
-def _automaton(shares: np.ndarray, counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> Automaton:
-    """Build the automaton once per worker process and model."""
-    same = _built and all(np.array_equal(a, b) for a, b in zip(_built[0], [counts, *(x for level in levels for x in level)], strict=True))
-    if not same:
-        _built[:] = [[counts, *(x for level in levels for x in level)], Automaton(shares, counts, levels)]
-    return _built[1]
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(judge, schema)

@@ -169,6 +169,42 @@ def test_language_model_beats_unigrams(docs):
     assert len(got) == docs.count() and held and sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_keeps_rare_phrases_of_large_tables(spark):
+    """Every n-gram seen twice counts, however many other tokens there are."""
+    from pyspark.sql import functions as F
+
+    rng = random.Random(8)
+    filler = [" ".join(f"w{int(rng.paretovariate(0.7)) % 50000}" for _ in range(500)) for _ in range(900)]
+    made = [*filler, *["a seldom heard phrase"] * 3, None, "", "a seldom heard phrase", "never seen w1 w2 w1"]
+    last = len(made) - 2
+    rows = [(i, t) for i, t in enumerate(made)]
+    got = {r.doc_id: r for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= last).collect()}
+
+    streams = [[*(t or "").split(), None] for t in made]
+    counts = Counter(tuple(s[i : i + k]) for s in streams[:last] for k in (1, 2, 3) for i in range(len(s) - k + 1))
+    after = {}
+    for gram, c in counts.items():
+        after.setdefault(gram[:-1], []).append(c)
+    tokens, discount = sum(after[()]), language_model.DISCOUNT
+
+    def probability(context, word):
+        if not context:
+            c = counts[(word,)]
+            return ((c - discount) if c else discount * len(after[()])) / tokens
+        below = probability(context[1:], word)
+        if counts[context] < 2:
+            return below
+        left = sum(discount if c > 1 else c for c in after[context])
+        c = counts[(*context, word)]
+        return ((c - discount if c > 1 else 0) + left * below) / counts[context]
+
+    for i in (0, 5, last - 3, last - 2, last - 1, last, last + 1):
+        s = streams[i]
+        want = sum(math.log10(probability(tuple(s[max(0, j - 2) : j]), w)) for j, w in enumerate(s))
+        assert got[i].score == pytest.approx(want) and got[i].train_tokens == tokens and got[i].n_tokens == len(s)
+    assert got[last].score > got[last].base_score / 2
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under CC BY-NC 4.0."), ("a/x.c", "code"),
              ("a/b/c/y.c", None), ("z.c", ""), ("a/b/own.c", "Licensed under the Apache License, Version 2.0.\nint x;")]
