@@ -2,92 +2,118 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import saved, text_slices
+from lakegate.llm.common import ROW, saved, text_slices, with_row
+from lakegate.llm.words import words
 
-# Short notices by licence identifier.
-TEMPLATES: dict[str, str] = {
-    "Apache-2.0": "licensed under the apache license, version 2.0",
-    "CC-BY-NC-4.0": "licensed under cc by-nc 4.0",
-    "GPL-3.0": "this work is licensed under the gnu general public license, version 3",
-    "MIT": "released under the mit license",
+# Notices by licence identifier.
+TEMPLATES: dict[str, Sequence[str]] = {
+    "Apache-2.0": ["licensed under the apache license, version 2.0"],
+    "CC-BY-NC-4.0": ["licensed under cc by-nc 4.0"],
+    "GPL-3.0": ["this work is licensed under the gnu general public license, version 3"],
+    "MIT": ["released under the mit license"],
 }
 MIN_COSINE = 0.6
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)"
+MARKS = ".,;:()[]{}<>\"'`“”‘’#*/\\|!?%@&$^~=+-_"  # punctuation and comment marks, which separate words
+LINE = words(pa.array(["|"])).hashes[0]  # the word that stands for a line's end
 
 
-def _terms(text: str) -> list[str]:
-    return [w.strip(".,;:()\"'") for w in text.lower().split()]
+def _plain(files: DataFrame) -> DataFrame:
+    """Numbered texts in lower case without marks, and with a word of its own for every line's end."""
+    text = F.translate(F.lower(F.coalesce("text", F.lit(""))), MARKS, " " * len(MARKS))
+    return with_row(files.select("path", "text")).select(ROW, F.replace(text, F.lit("\n"), F.lit(" | ")).alias("text"))
 
 
-def _idf(files: DataFrame, templates: Mapping[str, str]) -> dict[str, float]:
-    """Inverse document frequencies of the templates' terms over all files; ``""`` stands for other terms."""
-    vocabulary = {t for text in templates.values() for t in _terms(text)}
+def _frequencies(texts: DataFrame) -> DataFrame:
+    """In how many texts each word occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = Counter(), 0
         for batch in text_slices(batches, "text"):
-            for text in batch["text"].to_pylist():
-                found.update(vocabulary.intersection(_terms(text or "")))
-                n += 1
-        found[""] = n
-        yield pa.RecordBatch.from_pydict({"term": list(found), "n": list(found.values())})
-
-    sums = files.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    seen = {r.term: r.n for r in sums.collect()}  # one row per template term
-    total = seen.get("", 0)
-    return {t: math.log((1 + total) / (1 + seen.get(t, 0))) + 1 for t in vocabulary} | {"": math.log(1 + total) + 1}
-
-
-def match_notices(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
+            found = words(batch["text"])
+            order = np.argsort(found.hashes, kind="stable")
+            word, text = found.hashes[order], np.repeat(np.arange(batch.num_rows), np.diff(found.offsets))[order]
+            first = np.append(True, word[1:] != word[:-1])[: len(word)]
+            new = first.copy()
+            new[1:] |= text[1:] != text[:-1]
+            starts = np.flatnonzero(first)
+            n = np.add.reduceat(new.astype(np.int64), starts) if len(starts) else starts
+            yield pa.RecordBatch.from_arrays([pa.array(word[starts].view(np.int64)), pa.array(n)], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _blocks(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word and end of every line and of every whole text."""
+    breaks = hashes == LINE
+    at, texts = np.flatnonzero(breaks), np.arange(len(offsets) - 1)
+    starts, ends = np.sort(np.append(offsets[:-1], at + 1)), np.sort(np.append(offsets[1:], at))
+    owner = np.repeat(texts, np.diff(np.append(0, np.cumsum(breaks))[offsets]) + 1)
+    found = [(owner, starts, ends), (texts, offsets[:-1], offsets[1:])]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def match_notices(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``path``, and the licence and score of the notice in each text that is nearest to a template.
 
-    Every line, and the text as a whole, is a sparse TF-IDF vector compared by
-    cosine.  Texts without a notice, and null texts, have a null licence.
+    Blocks of each text are sparse TF-IDF vectors compared by cosine.  A first pass
+    finds blocks that are near enough if their other words weigh least; the weights
+    of these words are then joined to them.  Texts without a notice, and null texts,
+    have a null licence.
     """
-    idf = _idf(files, templates)
-    weigh = lambda terms: {t: n * idf.get(t, idf[""]) for t, n in Counter(terms).items()}
-    norm = lambda vector: math.sqrt(sum(v * v for v in vector.values()))
-    known = {name: (v := weigh(_terms(text)), norm(v)) for name, text in templates.items()}
-    vocabulary = set(idf) - {""}
-
-    def best(text: str) -> tuple[float, str | None]:
-        top = (0.0, None)
-        parts = [_terms(line) for line in text.split("\n")]
-        if len(parts) > 1:
-            parts.append(list(chain.from_iterable(parts)))
-        for terms in parts:
-            shared = list(filter(vocabulary.__contains__, terms))
-            vector = weigh(shared)
-            if len(vector) < 2:
-                continue
-            scores = {name: sum(w * vector.get(t, 0.0) for t, w in template.items()) / length for name, (template, length) in known.items()}
-            # Terms outside the templates weigh least where none repeats; most texts are too far away even then.
-            least = math.sqrt(norm(vector) ** 2 + (len(terms) - len(shared)) * idf[""] ** 2)
-            if max(scores.values()) < (min_cosine - 1e-9) * least:
-                continue
-            size = norm(weigh(terms))
-            top = max([top, *((score / size, name) for name, score in scores.items() if score >= min_cosine * size)])
-        return top
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = _plain(files)
+    frequencies, total = saved(_frequencies(texts), "word-frequencies"), files.count()
+    names = [name for name, several in templates.items() for _ in several]
+    table = str.maketrans(MARKS, " " * len(MARKS))
+    known = words(pa.array([t.lower().translate(table) for several in templates.values() for t in several], pa.string()))
+    vocabulary, places = np.unique(known.hashes, return_inverse=True)
+    seen = {r.word: r.n for r in frequencies.where(F.col("word").isin(vocabulary.view(np.int64).tolist())).collect()}  # one row per template word
+    idf = np.log((1 + total) / (1 + np.array([seen.get(w, 0) for w in vocabulary.view(np.int64).tolist()]))) + 1
+    vectors = np.stack([np.bincount(places[a:b], minlength=len(idf)) * idf for a, b in zip(known.offsets[:-1], known.offsets[1:])])
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    # What one word adds to the product with a template at most, and to the squared length at least; last, words outside the templates.
+    most, least = np.append(vectors.max(axis=0) * idf, 0.0), np.append(idf**2, 1.0)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            found = [best(t or "") for t in batch["text"].to_pylist()]
-            columns = [batch["path"], pa.array([n for _, n in found], pa.string()), pa.array([s if n else None for s, n in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["path", "license", "score"])
-
-    return files.select("path", "text").mapInArrow(run, "path string, license string, score double")
-
-
-def scan(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
+            found, rows = words(batch["text"]), batch[ROW].to_pylist()
+            at = np.minimum(np.searchsorted(vocabulary, found.hashes), len(vocabulary) - 1)
+            at = np.where(vocabulary[at] == found.hashes, at, len(vocabulary))
+            real = found.hashes != LINE
+            product, square = (np.append(0, np.cumsum(x[at] * real)) for x in (most, least))
+            text, start, end = _blocks(found.hashes, found.offsets)
+            reach = product[end] - product[start]
+            close = np.flatnonzero((reach > 1e-6) & (reach >= (min_cosine - 1e-6) * np.sqrt(np.maximum(square[end] - square[start], 0))))
+            kept = []
+            for i, a, b in zip(text[close].tolist(), start[close].tolist(), end[close].tolist()):
+                vector = np.bincount(at[a:b], minlength=len(idf) + 1)[:-1] * idf
+                scores = vectors @ vector
+                best, shared = int(scores.argmax()), float(vector @ vector)
+                others, n = np.unique(found.hashes[a:b][(at[a:b] == len(idf)) & real[a:b]], return_counts=True)
+                if np.count_nonzero(vector) > 1 and scores[best] >= (min_cosine - 1e-9) * np.sqrt(shared + (n**2).sum()):
+                    kept.append((rows[i], names[best], float(scores[best]), shared, [{"word": w, "n": c} for w, c in zip(others.view(np.int64).tolist(), n.tolist())]))
+            kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))]
+            columns = zip(*kept) if kept else [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [ROW, "license", "product", "shared", "others"])
+
+    blocks = texts.mapInArrow(near, f"{ROW} long, license string, product double, shared double, others array<struct<word:long,n:long>>")
+    blocks = saved(blocks.withColumn("block", F.monotonically_increasing_id()), "near-blocks")
+    weight = F.col("o.n") * (F.log((1 + F.lit(total)) / (1 + F.col("f.n"))) + 1)
+    others = blocks.select("block", F.explode("others").alias("o")).join(frequencies.alias("f"), F.col("o.word") == F.col("f.word"))
+    others = others.groupBy("block").agg(F.sum(weight * weight).alias("rest"))
+    score = F.col("product") / F.sqrt(F.col("shared") + F.coalesce("rest", F.lit(0.0)))
+    scored = blocks.join(others, "block", "left").select(ROW, "license", score.alias("score")).where(F.col("score") >= min_cosine - 1e-9)
+    best = scored.groupBy(ROW).agg(F.max(F.struct("score", "license")).alias("best"))
+    return with_row(files.select("path", "text")).select(ROW, "path").join(best, ROW, "left").select("path", "best.license", "best.score")
+
+
+def scan(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
     """The licence of every file: its own notice, or that of the nearest directory above with a licence file.
 
     Returns path, license, score and licensed_by (the file itself, the directory, or

@@ -213,6 +213,15 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got["z.c"] == (None, None) and got["a/b/own.c"] == ("Apache-2.0", "a/b/own.c")
 
 
+def test_notices_are_found_in_tables_of_any_size(spark):
+    """Words outside the templates weigh by their share of the files, not by the number of files."""
+    files = [("a.c", "* This project is released under the MIT License"), *((f"{i}.c", "this project") for i in range(9))]
+    small = spark.createDataFrame(files, "path string, text string")
+    large = small.join(spark.range(3000)).select("path", "text")
+    few, many = ({(r.path, r.license) for r in licenses.match_notices(df).distinct().collect()} for df in (small, large))
+    assert few == many == {("a.c", "MIT"), *((f"{i}.c", None) for i in range(9))}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
