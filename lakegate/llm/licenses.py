@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,43 @@ from pyspark.sql import functions as F
 from lakegate.llm.common import ROW, saved, text_slices, with_row
 from lakegate.llm.words import words
 
-# Notices by licence identifier.
-TEMPLATES: dict[str, Sequence[str]] = {
+_GNU = "licensed under the gnu {0}general public license, version {1}"
+_GNU_HEADER = (
+    "you can redistribute it and/or modify it under the terms of the gnu {0}general public license as published by "
+    "the free software foundation; either version {1} of the license, or (at your option) any later version"
+)
+# Short notices and standard headers by licence identifier.
+NOTICES: dict[str, Sequence[str]] = {
     "Apache-2.0": ["licensed under the apache license, version 2.0"],
-    "CC-BY-NC-4.0": ["licensed under cc by-nc 4.0"],
-    "GPL-3.0": ["this work is licensed under the gnu general public license, version 3"],
-    "MIT": ["released under the mit license"],
+    "BSD-2-Clause": ["licensed under the bsd 2-clause license"],
+    "BSD-3-Clause": ["licensed under the bsd 3-clause license"],
+    "CC-BY-4.0": ["licensed under cc by 4.0", "licensed under a creative commons attribution 4.0 international license"],
+    "CC-BY-NC-4.0": ["licensed under cc by-nc 4.0", "licensed under a creative commons attribution-noncommercial 4.0 international license"],
+    "CC-BY-SA-4.0": ["licensed under cc by-sa 4.0", "licensed under a creative commons attribution-sharealike 4.0 international license"],
+    "GPL-2.0": [_GNU.format("", 2), "this work is " + _GNU.format("", 2), _GNU_HEADER.format("", 2)],
+    "GPL-3.0": [_GNU.format("", 3), "this work is " + _GNU.format("", 3), _GNU_HEADER.format("", 3)],
+    "LGPL-2.1": [_GNU.format("lesser ", 2.1), _GNU_HEADER.format("lesser ", 2.1)],
+    "LGPL-3.0": [_GNU.format("lesser ", 3), _GNU_HEADER.format("lesser ", 3)],
+    "MIT": ["released under the mit license", "licensed under the mit license"],
+    "MPL-2.0": ["this source code form is subject to the terms of the mozilla public license, v. 2.0"],
 }
+
+
+def _texts() -> dict[str, Sequence[str]]:
+    """The notices, whole licence texts, and of short ones also the terms without the common disclaimer."""
+    found = {name: list(several) for name, several in NOTICES.items()}
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        text, mine = file.read_text("utf-8"), found.setdefault(file.name.removesuffix(".txt"), [])
+        mine.append(text)
+        terms = re.search(r"(?s)(Permission|Redistribution) .*?(?=TH(IS|E) SOFTWARE)", text)
+        if terms and len(text) < 2000:
+            mine.append(terms[0])
+    return found
+
+
+TEMPLATES = _texts()
 MIN_COSINE = 0.6
+LINES = 4  # neighbouring lines that are also compared together
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)"
 MARKS = ".,;:()[]{}<>\"'`“”‘’#*/\\|!?%@&$^~=+-_"  # punctuation and comment marks, which separate words
 LINE = words(pa.array(["|"])).hashes[0]  # the word that stands for a line's end
@@ -50,12 +81,22 @@ def _frequencies(texts: DataFrame) -> DataFrame:
 
 
 def _blocks(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and end of every line and of every whole text."""
+    """Text number, first word and end of all lines, up to ``LINES`` neighbouring ones, paragraphs and whole texts."""
     breaks = hashes == LINE
     at, texts = np.flatnonzero(breaks), np.arange(len(offsets) - 1)
     starts, ends = np.sort(np.append(offsets[:-1], at + 1)), np.sort(np.append(offsets[1:], at))
     owner = np.repeat(texts, np.diff(np.append(0, np.cumsum(breaks))[offsets]) + 1)
     found = [(owner, starts, ends), (texts, offsets[:-1], offsets[1:])]
+    for more in range(1, LINES):
+        same = np.flatnonzero(owner[more:] == owner[:-more])
+        found.append((owner[same], starts[same], ends[same + more]))
+    # A line without words, such as a bare comment mark, ends a paragraph.
+    full = ends > starts
+    joined = full[1:] & full[:-1] & (owner[1:] == owner[:-1])
+    first, last = full.copy(), full.copy()
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    found.append((owner[first], starts[first], ends[last]))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
@@ -108,8 +149,9 @@ def match_notices(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
     others = blocks.select("block", F.explode("others").alias("o")).join(frequencies.alias("f"), F.col("o.word") == F.col("f.word"))
     others = others.groupBy("block").agg(F.sum(weight * weight).alias("rest"))
     score = F.col("product") / F.sqrt(F.col("shared") + F.coalesce("rest", F.lit(0.0)))
-    scored = blocks.join(others, "block", "left").select(ROW, "license", score.alias("score")).where(F.col("score") >= min_cosine - 1e-9)
-    best = scored.groupBy(ROW).agg(F.max(F.struct("score", "license")).alias("best"))
+    scored = blocks.join(others, "block", "left").withColumn("score", score).where(F.col("score") >= min_cosine - 1e-9)
+    # Of equally near blocks the one that says more counts: licences with more clauses contain those with fewer.
+    best = scored.groupBy(ROW).agg(F.max(F.struct((F.col("product") * F.col("score")).alias("said"), "license", "score")).alias("best"))
     return with_row(files.select("path", "text")).select(ROW, "path").join(best, ROW, "left").select("path", "best.license", "best.score")
 
 

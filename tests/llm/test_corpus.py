@@ -222,6 +222,22 @@ def test_notices_are_found_in_tables_of_any_size(spark):
     assert few == many == {("a.c", "MIT"), *((f"{i}.c", None) for i in range(9))}
 
 
+def test_licence_texts_and_wrapped_headers_are_matched(spark):
+    code = "\n\n" + "\n".join(f"int value{i} = {i};" for i in range(60))
+    grant = licenses.TEMPLATES["MIT"][2]
+    wrapped = {
+        "Apache-2.0": "# Licensed under the Apache License,\n# Version 2.0 (the License)",
+        "GPL-2.0": "/* This work is licensed under the GNU General Public License,\n * version 2 */",
+        "GPL-3.0": "// Licensed under the GNU General Public License, version 3",
+        "MIT": "/*\n * " + grant.replace("\n", "\n * ") + "\n */",
+    }
+    rows = [(f"{name}/a.c", text + code) for name, text in wrapped.items()]
+    rows += [(f"{name}/LICENSE", "Copyright (c) 2020 Some Body\n\n" + max(several, key=len)) for name, several in licenses.TEMPLATES.items() if max(map(len, several)) > 500]
+    rows += [(f"none/{i}.c", code) for i in range(30)]
+    got = {r.path: r.license for r in licenses.match_notices(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: None if path.startswith("none") else path.split("/")[0] for path, _ in rows}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
