@@ -8,9 +8,8 @@ Strings of ``span`` bytes are compared by content, across the whole table:
    70 bytes.  No two strings of one stretch are equal.
 2. Stretches whose name occurs once hold no repeat.  Stretches that equal another
    one byte for byte are repeated as a whole.
-3. The rest, one copy of each, is sorted by suffix.  In suffix order the previous
-   and the next smaller position give a string's longest earlier match, and the
-   mirrored pair its longest later match.
+3. In the rest, one copy of each, all strings are ranked by their ``span`` bytes.
+   Strings of equal rank are equal, so one is repeated if it has such a neighbour.
 """
 
 from __future__ import annotations
@@ -62,10 +61,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, span: int) -> tuple[np.ndar
 def repeated_strings(data: np.ndarray, starts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of the strings at ascending ``starts`` have an equal one before them, and which one after them.
 
-    Ranks of ever longer prefixes are doubled up to ``span`` bytes.  Among strings
-    with one rank, suffix order is the order of their positions, so the previous
-    smaller position is the neighbour above and the next greater one the neighbour
-    below: the longest previous, or next, factor reaches ``span`` exactly there.
+    Ranks of ever longer prefixes are doubled up to ``span`` bytes.  Strings of one
+    rank are equal and stay in the order of their positions, so an earlier copy is
+    the neighbour above and a later one the neighbour below.
     """
     n = len(data)
     padded = np.concatenate([data, np.zeros(span, np.uint8)]).astype(np.uint64)
