@@ -128,6 +128,7 @@ def match_notices(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
             at = np.where(vocabulary[at] == found.hashes, at, len(vocabulary))
             real = found.hashes != LINE
             product, square = (np.append(0, np.cumsum(x[at] * real)) for x in (most, least))
+            strange = np.append(0, np.cumsum((at == len(idf)) & real))
             text, start, end = _blocks(found.hashes, found.offsets)
             reach = product[end] - product[start]
             close = np.flatnonzero((reach > 1e-6) & (reach >= (min_cosine - 1e-6) * np.sqrt(np.maximum(square[end] - square[start], 0))))
@@ -136,6 +137,9 @@ def match_notices(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
                 vector = np.bincount(at[a:b], minlength=len(idf) + 1)[:-1] * idf
                 scores = vectors @ vector
                 best, shared = int(scores.argmax()), float(vector @ vector)
+                foreign = int(strange[b] - strange[a])
+                if scores[best] < (min_cosine - 1e-9) * np.sqrt(shared + foreign):  # too far even if no other word repeats
+                    continue
                 others, n = np.unique(found.hashes[a:b][(at[a:b] == len(idf)) & real[a:b]], return_counts=True)
                 if np.count_nonzero(vector) > 1 and scores[best] >= (min_cosine - 1e-9) * np.sqrt(shared + (n**2).sum()):
                     kept.append((rows[i], names[best], float(scores[best]), shared, [{"word": w, "n": c} for w, c in zip(others.view(np.int64).tolist(), n.tolist())]))
