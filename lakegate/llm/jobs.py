@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import bpe, language_model, near_duplicates, packing, passages, quality, token_files, vectors, warc
+from lakegate.llm import alignment, bpe, language_model, near_duplicates, packing, passages, quality, token_files, vectors, warc
 from lakegate.llm.tokens import tokenizer_path
 from lakegate.session import fresh_dir
 from lakegate.sources.tables import read_table
@@ -79,3 +79,9 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with models learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score(table(spark, tables_dir, "documents"), held_out)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of the byte-level and the piece tokenizer over all documents."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return alignment.align(table(spark, tables_dir, "documents"), *files)

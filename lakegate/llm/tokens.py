@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 _BORDER = re.compile(r" (?=\S)")
 _SPACES = re.compile(r" (?:\s|\Z)")
+_SINGLE = re.compile(r"(?<=[^ ]) (?=\S)")
 PIECE_CHARS = 48
 REMEMBERED = 600_000
 
@@ -24,16 +25,17 @@ class PieceEncoder:
 
     ``encode`` maps a list of strings to their ids in that form.  Short pieces are
     kept until there are ``remembered``; later ones are encoded each time.
+    ``border`` finds the spaces at which a text with neighbouring spaces is cut.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
-        self.encode, self.remembered, self.known = encode, remembered, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED, border: re.Pattern = _BORDER):
+        self.encode, self.remembered, self.border, self.known = encode, remembered, border, {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         known, pieces, starts, ends = self.known, [], [], []
         for text in texts:
             starts.append(len(pieces))
-            pieces += (_BORDER.split if _SPACES.search(text) else _split)(text)
+            pieces += (self.border.split if _SPACES.search(text) else _split)(text)
             ends.append(len(pieces))
         found = list(map(known.get, pieces))
         for i, ids in zip(starts, self.encode([pieces[i] for i in starts])):
@@ -75,3 +77,20 @@ def byte_tokenizer(path: str) -> PieceEncoder:
         return [array("I", e.ids).tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     return PieceEncoder(encode)
+
+
+@functools.lru_cache(maxsize=2)
+def piece_tokenizer(path: str) -> PieceEncoder:
+    """An encoder for a piece tokenizer file; texts must start with the space that it would add.
+
+    Its pieces hold spaces only at their start, so no piece reaches over the border
+    before a single space; neighbouring spaces may form one piece and stay together.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=path)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in model.encode([text[1:] for text in texts], num_threads=1)]
+
+    return PieceEncoder(encode, REMEMBERED // 2, _SINGLE)
