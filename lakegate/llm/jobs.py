@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm import alignment, bpe, language_model, near_duplicates, packing, passages, quality, token_files, vectors, warc
+from lakegate.llm import alignment, bpe, language_model, near_duplicates, packing, passages, personal, quality, token_files, vectors, warc
 from lakegate.llm.tokens import tokenizer_path
 from lakegate.session import fresh_dir
 from lakegate.sources.tables import read_table
@@ -85,3 +85,10 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Align the tokens of the byte-level and the piece tokenizer over all documents."""
     files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     return alignment.align(table(spark, tables_dir, "documents"), *files)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts of the certain spans, their digest, and all spans."""
+    found = personal.find(table(spark, tables_dir, "documents"))
+    counts = [personal.count("base", kind).alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal.written(F.col("base")), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans"))

@@ -14,6 +14,7 @@ end of the file gives random access to any run of ids.
 from __future__ import annotations
 
 import io
+import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -34,25 +35,48 @@ MAGIC = b"LKTOKID1"
 _HEAD, _FOOT = struct.Struct("<IIIB"), struct.Struct("<QQQ8s")
 
 
+def _pack_bits(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bits of each value, end to end; 64 values fill ``width`` words of 64 bits."""
+    rows = np.zeros((-(-len(values) // 64), 64), np.uint64)
+    rows.reshape(-1)[: len(values)] = values & np.uint32((1 << width) - 1)
+    columns, words = rows.T.copy(), np.zeros((width, len(rows)), np.uint64)
+    for i in range(64 if width else 0):
+        word, shift = divmod(i * width, 64)
+        words[word] |= columns[i] << shift
+        if shift + width > 64:
+            words[word + 1] |= columns[i] >> (64 - shift)
+    return words.T.astype("<u8").tobytes()[: (len(values) * width + 7) // 8]
+
+
+def _unpack_bits(data: bytes, n: int, width: int) -> np.ndarray:
+    """``n`` values of ``width`` bits each."""
+    size = -(-n // 64)
+    words = np.frombuffer(data.ljust(8 * width * size, b"\0"), "<u8").reshape(size, width).T.copy()
+    columns, mask = np.zeros((64, size), np.uint64), np.uint64((1 << width) - 1)
+    for i in range(64 if width else 0):
+        word, shift = divmod(i * width, 64)
+        columns[i] = words[word] >> shift
+        if shift + width > 64:
+            columns[i] |= words[word + 1] << (64 - shift)
+    return (columns & mask).T.astype(np.uint32).reshape(-1)[:n]
+
+
 def pack_block(ids: np.ndarray, percentile: float = WIDTH_PERCENTILE) -> bytes:
     """One block of up to ``BLOCK`` unsigned 32-bit ids."""
     low = int(ids.min()) if len(ids) else 0
     rest = ids - np.uint32(low)
-    width = int(np.percentile(rest, percentile, method="higher")).bit_length() if len(ids) else 0
-    odd = np.flatnonzero(rest.astype(np.uint64) >> np.uint64(width))
-    bits = np.unpackbits(rest.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
-    packed = np.packbits(bits, bitorder="little").tobytes()
-    return _HEAD.pack(low, len(ids), len(odd), width) + packed + odd.astype("<u2").tobytes() + rest[odd].astype("<u4").tobytes()
+    place = math.ceil(percentile / 100 * (len(ids) - 1))
+    width = int(np.partition(rest, place)[place]).bit_length() if len(ids) else 0
+    odd = np.flatnonzero(rest > np.uint32((1 << width) - 1))
+    head = _HEAD.pack(low, len(ids), len(odd), width)
+    return head + _pack_bits(rest, width) + odd.astype("<u2").tobytes() + rest[odd].astype("<u4").tobytes()
 
 
 def unpack_block(data: bytes) -> np.ndarray:
     """The ids of one block."""
     low, n, exceptions, width = _HEAD.unpack_from(data)
     at = _HEAD.size + (n * width + 7) // 8
-    bits = np.unpackbits(np.frombuffer(data, np.uint8, at - _HEAD.size, _HEAD.size), count=n * width, bitorder="little")
-    wide = np.zeros((n, 32), np.uint8)
-    wide[:, :width] = bits.reshape(n, width)
-    rest = np.packbits(wide, axis=1, bitorder="little").view("<u4").reshape(n).copy()
+    rest = _unpack_bits(data[_HEAD.size : at], n, width)
     where = np.frombuffer(data, "<u2", exceptions, at)
     rest[where] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)
     return rest + np.uint32(low)
