@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lakegate.llm.common import saved, text_slices
 from lakegate.llm.tokens import byte_tokenizer, piece_tokenizer
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _BITS = 32
 _NO_IDS = np.zeros(0, np.uint32)
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links"]

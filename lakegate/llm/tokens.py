@@ -93,4 +93,4 @@ def piece_tokenizer(path: str) -> PieceEncoder:
     def encode(texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in model.encode([text[1:] for text in texts], num_threads=1)]
 
-    return PieceEncoder(encode, REMEMBERED // 2, _SINGLE)
+    return PieceEncoder(encode, REMEMBERED // 4, _SINGLE)
