@@ -28,6 +28,11 @@ def nullify_token(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
+def clean_text(c: Column) -> Column:
+    """A cell as silver holds it: trimmed, missing-value tokens as NULL."""
+    return nullify_token(strip_spaces(c))
+
+
 def has_mojibake(c: Column) -> Column:
     """True when the text holds a Latin-1 mis-decoded UTF-8 sequence."""
     return c.rlike(MOJIBAKE_PATTERN)

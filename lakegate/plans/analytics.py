@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions import dates
-from lakegate.operators import geo, series
+from lakegate.operators import geo, patterns, series
 from lakegate.operators.summaries import count_by, require_present, share_of_total
 from lakegate.plans import incidents as inc
+from lakegate.plans import lineage
 from lakegate.session import cut_lineage
 
 LATE_DAYS = 60
@@ -233,3 +234,44 @@ def cases_by_channel_month(spark: SparkSession, tables_dir: str, silver_df: Data
     """
     rows = _with_month(require_present(_silver(spark, tables_dir, silver_df), "arma_medio")).where(F.col("month").isNotNull())
     return count_by(rows, ["arma_medio", "month"], "cases")
+
+
+PATTERN_COLUMNS = ("modalidad", "arma_medio", "lugar", "sexo", "estado_civil", "codigo_comuna")
+
+
+def frequent_case_patterns(spark: SparkSession, tables_dir: str, least: float = 0.01, silver_df: DataFrame | None = None) -> DataFrame:
+    """Combinations of case attributes that at least 1% of all cases share, and their lift over chance."""
+    return patterns.frequent_patterns(_silver(spark, tables_dir, silver_df), PATTERN_COLUMNS, least)
+
+
+def completed_months(counts: DataFrame, latest: int) -> DataFrame:
+    """Cases per month once late reports are in, from counts per (month, delay) of reports up to month ``latest``.
+
+    Months are numbers and delays count months.  For each delay, the months old
+    enough to show it tell by what factor reports grow from there to the next delay;
+    a month is multiplied by the factors of all delays that it has yet to live
+    through, up to the age of the oldest month.  The table of months and delays is as
+    long as the calendar squared, however many cases there are.
+    """
+    counts = cut_lineage(counts.groupBy("month", "delay").agg(F.sum("n").alias("n")))
+    ages = counts.groupBy("month").agg(F.sum("n").alias("reported")).withColumn("age", F.lit(latest) - F.col("month"))
+    grid = ages.select("month", "age", F.explode(F.sequence(F.lit(0), F.col("age"))).alias("delay")).join(counts, ["month", "delay"], "left")
+    so_far = Window.partitionBy("month").orderBy("delay")
+    grown = grid.withColumn("upto", F.sum(F.coalesce("n", F.lit(0))).over(so_far)).withColumn("then", F.lead("upto").over(so_far))
+    factors = grown.where(F.col("then").isNotNull()).groupBy("delay").agg((F.sum("then") / F.nullif(F.sum("upto"), F.lit(0))).alias("f"))
+    # One row per delay: the product of its factor and those of all later delays.
+    later = Window.orderBy(F.desc("delay"))
+    still = factors.select(F.col("delay").alias("age"), F.exp(F.sum(F.log(F.coalesce("f", F.lit(1.0)))).over(later)).alias("growth"))
+    expected = F.greatest(F.col("reported") * F.coalesce("growth", F.lit(1.0)), F.col("reported").cast("double"))
+    return ages.join(still, "age", "left").select("month", "reported", expected.alias("expected")).withColumn("completeness", F.col("reported") / F.col("expected"))
+
+
+def incident_month_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported and expected cases of every incident month, so that recent months don't look falsely quiet."""
+    files = inc.manifest(spark, tables_dir)
+    cases = _with_month(lineage.first_cases(*lineage.keyed_rows(spark, tables_dir)))
+    delay = dates.month_index(F.col("landed_at")) - F.col("_month_index")
+    counts = cases.select(F.col("_month_index").alias("month"), delay.alias("delay")).where("delay >= 0").groupBy("month", "delay").agg(F.count(F.lit(1)).alias("n"))
+    latest = files.agg(F.max(dates.month_index(F.col("landed_at")))).first()[0]
+    label = F.format_string("%04d-%02d", F.expr("month div 12").cast("int"), (F.col("month") % 12 + 1).cast("int"))
+    return completed_months(counts, latest or 0).withColumn("month", label)

@@ -14,7 +14,7 @@ from lakegate.operators import cleaning, geo, profiling
 from lakegate.operators.cleaning import quoted
 from lakegate.plans import gold
 from lakegate.plans import incidents as inc
-from lakegate.session import fresh_dir
+from lakegate.session import cut_lineage, fresh_dir
 from lakegate.sources.tables import read_table, write_table
 
 NUMERIC_COLUMNS = ("cantidad", "edad", "latitud", "longitud")
@@ -399,3 +399,36 @@ def barrio_code_name_conflicts(spark: SparkSession, tables_dir: str, silver_df:
     return per_code.where(F.col("names") > 1).select(
         "codigo_barrio", F.col("names").cast("long"), "rows", "main_name", (F.col("_top") / F.col("rows")).alias("main_share")
     )
+
+
+CATEGORY_COLUMNS = ("conducta", "modalidad", "arma_medio", "sexo", "estado_civil", "lugar")
+
+
+def category_shift(counts: DataFrame, files: DataFrame) -> DataFrame:
+    """How far each file's mix of values lies from that of all earlier files, from counts per (archivo, column_name, value).
+
+    ``distance`` is half the sum of the absolute differences of all shares: 0 for an
+    equal mix, 1 for no common value, null for the first file.  Values that only
+    earlier files hold add their whole earlier share, which is 1 less the earlier
+    shares of the file's own values; so no file is compared value by value with the
+    past.  A null value counts like any other.
+    """
+    landed = F.struct("landed_at", "file_id")
+    counts = counts.join(files.select(inc.FILE_COLUMN, landed.alias("_at")), inc.FILE_COLUMN)
+    totals = cut_lineage(counts.groupBy("column_name", inc.FILE_COLUMN, "_at").agg(F.sum("n").alias("_rows")))
+    past = Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)  # one row per file and column
+    totals = totals.withColumn("_before", F.sum("_rows").over(past.partitionBy("column_name"))).drop("_at")
+    earlier = F.coalesce(F.sum("n").over(past.partitionBy("column_name", "value")), F.lit(0))
+    rows = counts.withColumn("_earlier", earlier).join(totals, ["column_name", inc.FILE_COLUMN])
+    here, then = F.col("n") / F.col("_rows"), F.col("_earlier") / F.col("_before")
+    return rows.groupBy(inc.FILE_COLUMN, "column_name").agg(
+        ((F.sum(F.abs(here - then) - then) + 1) / 2).alias("distance"), F.count_if(F.col("_earlier") == 0).alias("new_values")
+    )
+
+
+def file_category_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose mix of categories departs from all earlier files, column by column."""
+    rows = inc.cleaned_reports(spark, tables_dir).groupBy(inc.FILE_COLUMN, *CATEGORY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS]))
+    counts = rows.select(inc.FILE_COLUMN, "n", cells).groupBy(inc.FILE_COLUMN, "column_name", "value").agg(F.sum("n").alias("n"))
+    return category_shift(counts, inc.manifest(spark, tables_dir))
