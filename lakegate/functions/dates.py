@@ -81,6 +81,11 @@ def month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
+def month_name(index: Column) -> Column:
+    """'YYYY-MM' of a month index."""
+    return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"))
+
+
 def date_shape(c: Column) -> Column:
     """Name of the written shape of a date cell, for profiling deliveries."""
     return (

@@ -273,5 +273,17 @@ def incident_month_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     delay = dates.month_index(F.col("landed_at")) - F.col("_month_index")
     counts = cases.select(F.col("_month_index").alias("month"), delay.alias("delay")).where("delay >= 0").groupBy("month", "delay").agg(F.count(F.lit(1)).alias("n"))
     latest = files.agg(F.max(dates.month_index(F.col("landed_at")))).first()[0]
-    label = F.format_string("%04d-%02d", F.expr("month div 12").cast("int"), (F.col("month") % 12 + 1).cast("int"))
-    return completed_months(counts, latest or 0).withColumn("month", label)
+    return completed_months(counts, latest or 0).withColumn("month", dates.month_name(F.col("month")))
+
+
+CLUSTER_SCORE = 20.0
+
+
+def space_time_case_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Around each grid cell, the place and period with most cases beyond what both usually have."""
+    cases = _with_month(geo.located(lineage.silver_latest_by_case(spark, tables_dir))).where(F.col("_date").isNotNull())
+    cells = {"lat_cell": geo.grid_cell(F.col("_lat")), "lon_cell": geo.grid_cell(F.col("_lon")), "month": F.col("_month_index")}
+    counts = cases.groupBy(*[c.alias(n) for n, c in cells.items()]).agg(F.count(F.lit(1)).alias("n"))
+    first, last = (dates.month_name(F.col(c)).alias(f"{c}_month") for c in ("first", "last"))
+    found = geo.best_windows(counts)
+    return found.select("lat_cell", "lon_cell", "width", first, last, "cases", "expected", "score", (F.col("score") >= CLUSTER_SCORE).alias("is_cluster"))

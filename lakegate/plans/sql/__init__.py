@@ -3,12 +3,13 @@
 Each ``<query>.sql`` file is one SELECT over the input tables registered as views
 (``extortion_reports``, ``report_files``, ``quality_rules``).  Shared common table
 expressions live in files starting with '_' and are spliced in where a file says
-``{silver}``, ``{cleaned_rows}`` or ``{dated}`` (silver with its incident date).  Tests run the SQL in DuckDB and compare it
+``{silver}``, ``{cleaned_rows}`` or ``{dated}`` (silver with its incident date); ``{query:name}`` stands for another query's rows.  Tests run the SQL in DuckDB and compare it
 with the Spark jobs.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
@@ -23,7 +24,7 @@ def reference_sql(query: str) -> str:
     text = (HERE / f"{query}.sql").read_text()
     for name in ("silver", "cleaned_rows", "dated", "rule_report"):
         text = text.replace("{" + name + "}", _fragment(name))
-    return text
+    return re.sub(r"\{query:(\w+)\}", lambda found: f"({reference_sql(found[1])})", text)
 
 
 def available() -> list[str]:
