@@ -145,7 +145,7 @@ def test_analytics_read_a_published_silver(spark, sf001, scratch):
 def test_rerun_takes_over_the_stopped_run(spark, sf001, scratch):
     good, suite = _passing_bronze(spark, sf001), inc.suite(spark, sf001)
     stopped = refresh.refresh(spark, good.limit(10), suite, scratch, through="silver")
-    refresh.refresh(spark, good, suite, scratch, run_id=stopped.run_id)
+    refresh.refresh(spark, good, suite, scratch)
     assert os.listdir(os.path.join(_local(scratch), "runs")) == [stopped.run_id]
     silver_now = read_table(spark, refresh.current_paths(spark, scratch)["silver"])
     assert silver_now.count() == inc.silver_of(good).count()
