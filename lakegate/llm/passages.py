@@ -177,8 +177,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", span: int = SPAN, keep_f
     ``kept_bytes`` (binary: a cut may fall inside a character) to the columns of
     ``docs``, whose own columns of these names are replaced.  A null text is empty.
     """
-    whole = with_row(docs.drop("n_bytes", "n_removed", "n_spans", "kept_bytes"))
-    rows = whole.select(ROW, F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # The rows' own columns travel inside one, so that none of their names can clash.
+    whole = with_row(docs.select(F.struct("*").alias("doc")))
+    text = F.coalesce(F.col("doc").getField(text), F.lit(""))
+    rows = whole.select(ROW, text.alias("text"))
     every = saved(_stretches(rows, span), "stretches")
     names = saved(every.groupBy("name").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("name"), "names")
     shared = saved(every.join(names, "name"), "shared")
@@ -191,15 +193,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", span: int = SPAN, keep_f
     copies = contents.join(mixed, "name").select("name", "n", "one.*")
     spans = saved(_merged(complete.unionByName(_partial(rows, copies, span, keep_first))), "spans")
     found = join_texts(whole, spans, how="left")
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    return found.withColumns(
-        {
-            "n_bytes": F.octet_length(data).cast("long"),
-            "n_removed": F.coalesce("n_removed", F.lit(0)).cast("long"),
-            "n_spans": F.coalesce("n_spans", F.lit(0)).cast("long"),
-            "kept_bytes": F.when(F.col("parts").isNull(), data).otherwise(_joined(data)),
-        }
-    ).drop("parts", ROW)
+    data = text.cast("binary")
+    added = {
+        "n_bytes": F.octet_length(data).cast("long"),
+        "n_removed": F.coalesce("n_removed", F.lit(0)).cast("long"),
+        "n_spans": F.coalesce("n_spans", F.lit(0)).cast("long"),
+        "kept_bytes": F.when(F.col("parts").isNull(), data).otherwise(_joined(data)),
+    }
+    own = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in added]
+    return found.select(*own, *[value.alias(name) for name, value in added.items()])
 
 
 def _joined(data: Column) -> Column:

@@ -126,8 +126,14 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     alike = rows.where(usable).groupBy("embedding").agg(F.min(ROW).alias("node"), F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
     alike = saved(alike, "vectors")
     total = alike.count()
-    if not total:
-        return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    # A single vector, however often it is repeated, is linked with its copies only.
+    known = _groups(alike, total, min_cosine) if total > 1 else alike.select("node", (F.col("n") - 1).alias("n_links"), F.col("least").alias("component_id"))
+    result = rows.join(alike.select("embedding", "node").join(known, "node"), "embedding", "left")
+    return result.select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _groups(alike: DataFrame, total: int, min_cosine: float) -> DataFrame:
+    """Links and component of each of at least two distinct vectors."""
     reach = math.sqrt(2 - 2 * min_cosine) + 1e-6
     model = PCA(k=DIMENSIONS, inputCol="v", outputCol="p").fit(alike.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("v")))
     placed = saved(_placed(alike.select("node", "n", "embedding"), model.pc.toArray(), reach), "grid-order")
@@ -152,6 +158,4 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embe
     grown = alike.select("node", "n", "least").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     grown = grown.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grown.groupBy("root").agg(F.min("least").alias("component_id"))
-    known = saved(grown.join(smallest, "root").select("node", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id"), "linked")
-    result = rows.join(alike.select("embedding", "node").join(known, "node"), "embedding", "left")
-    return result.select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    return saved(grown.join(smallest, "root").select("node", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id"), "linked")

@@ -155,6 +155,18 @@ def test_vectors_match_brute_force(spark):
     assert {got[i].component_id for i in range(40, 45)} == {0}
 
 
+def test_one_distinct_vector_is_linked_with_its_copies(spark):
+    rows = [(3, [1.0] * 8), (1, [1.0] * 8), (2, None)]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {tuple(r) for r in got} == {(3, 1, 1), (1, 1, 1), (2, 0, 2)}
+
+
+def test_passages_keep_columns_with_clashing_names(spark):
+    rows = [(i, "same words again " * 5, "p", "r", "s") for i in range(2)]
+    got = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, parts string, _row string, name string"), span=60)
+    assert {(r.parts, r["_row"], r.name, r.n_bytes) for r in got.collect()} == {("p", "r", "s", 85)}
+
+
 def test_quality_rejects_symbols_and_keeps_prose(spark, texts):
     junk = [(100 + i, " ".join(f"w{j}%%% &&&" for j in range(40)), "en", "s0") for i in range(3)]
     got = {r.doc_id: r for r in quality.judge(spark.createDataFrame([*texts[:40], *junk], SCHEMA)).collect()}
