@@ -31,7 +31,7 @@ ORDER = 3  # at most 3, as the two highest bits of a key hold the number of word
 LEAST = 2  # occurrences in training that make an n-gram an arc, whatever the size of the table
 DISCOUNT = 0.6
 CHUNK_BYTES = 4 << 20  # of text, or a single longer one
-BUCKET_BYTES = 8 << 20  # of text, for each group of n-grams that is added up at once
+BUCKET_BYTES = 16 << 20  # of text, for each group of n-grams that is added up at once
 SPARE_BITS = 20  # of an n-gram's hash, beyond those that number the table's bytes
 END = 1  # the hash that stands for the end of a text
 
@@ -127,14 +127,23 @@ class Automaton:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Eight-byte values with all first bytes first, then all second ones and so on, compressed."""
-    return len(values).to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    """Eight-byte values as their first bytes, their second ones and so on, each of the eight runs compressed alone."""
+    runs = [pa.compress(run, "zstd", asbytes=True) for run in np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)]
+    return np.array([len(values), *map(len, runs)], "<u4").tobytes() + b"".join(runs)
 
 
 def _unpack(data: bytes, kind: type = np.float64) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    plain = pa.decompress(data[8:], 8 * size, "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(8, size).T).view(kind).ravel()
+    size, *lengths = np.frombuffer(data, "<u4", 9).tolist()
+    values, at = np.empty((size, 8), np.uint8), 36
+    for i, length in enumerate(lengths):
+        values[:, i] = np.frombuffer(pa.decompress(data[at : at + length], size, "zstd"), np.uint8)
+        at += length
+    return values.view(kind).ravel()
+
+
+def _rounded(masses: np.ndarray) -> np.ndarray:
+    """Single precision, so that half of the bytes are zero and take no room."""
+    return masses.astype(np.float32).astype(np.float64)
 
 
 def _parcels(chunk: int, keys: np.ndarray, given: np.ndarray, bits: int) -> pa.RecordBatch:
@@ -146,7 +155,7 @@ def _parcels(chunk: int, keys: np.ndarray, given: np.ndarray, bits: int) -> pa.R
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PARCEL)], schema=_PARCEL)
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
+def _add_up(parcels: pa.Table, exact: bool) -> pa.Table:
     """Answer every parcel of a bucket with the totals of its keys; the first also tells of the bucket's words."""
     keys = [np.cumsum(_unpack(k, np.uint64)) for k in parcels["keys"].to_pylist()]
     kinds, at = np.unique(np.concatenate(keys), return_inverse=True)
@@ -154,7 +163,7 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     totals = np.split(sums[at], np.cumsum([len(k) for k in keys])[:-1])
     seen = sums[_words_in(kinds) == 1]
     rest = [0] * (len(keys) - 1)
-    columns = [parcels["chunk"], parcels["bucket"], [_pack(t) for t in totals], [int((seen > 0).sum()), *rest], [int(seen.sum()), *rest]]
+    columns = [parcels["chunk"], parcels["bucket"], [_pack(t if exact else _rounded(t)) for t in totals], [int((seen > 0).sum()), *rest], [int(seen.sum()), *rest]]
     return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, f.type) for c, f in zip(columns, _TOTALS)], schema=_TOTALS)
 
 
@@ -200,14 +209,14 @@ def score(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "t
         chunk = Chunk(texts, width)
         counts = np.append(0.0, _told(answers, 0))
         states = chunk.contexts(counts)
-        return pa.Table.from_batches([_parcels(texts["chunk"][0].as_py(), chunk.kinds[states], chunk.given_up(counts)[states], bits)])
+        return pa.Table.from_batches([_parcels(texts["chunk"][0].as_py(), chunk.kinds[states], _rounded(chunk.given_up(counts)[states]), bits)])
 
     parcel, totals = "bucket long, chunk long, keys binary, given binary", "chunk long, bucket long, totals binary, size long, tokens long"
-    add_up = lambda parcels: parcels.groupBy("bucket").applyInArrow(_add_up, totals)
-    counted = saved(add_up(rows.mapInArrow(ask, parcel)), "ngram-counts")
+    add_up = lambda parcels, exact: parcels.groupBy("bucket").applyInArrow(lambda some: _add_up(some, exact), totals)
+    counted = saved(add_up(rows.mapInArrow(ask, parcel), exact=True), "ngram-counts")
     size, tokens = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("size", "tokens"))).first()
     counted = counted.select("chunk", "bucket", "totals", F.lit(0).alias("about"))
-    left = add_up(rows.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(ask_mass, parcel))
+    left = add_up(rows.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(ask_mass, parcel), exact=False)
     answers = counted.unionByName(left.select("chunk", "bucket", "totals", F.lit(1).alias("about")))
     unknown = DISCOUNT * size / tokens if size else 1.0  # the mass that all seen words give up
 
