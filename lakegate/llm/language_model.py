@@ -102,27 +102,33 @@ class Automaton:
         self.at = chunk.at
         times, found, shorter = np.maximum(counts, 1), alone.copy(), np.zeros(len(counts), np.int64)
         for below, at in zip(chunk.at[:-1], chunk.at[1:]):
-            grams, where = np.unique(at, return_index=True)
-            seen = counts[grams] >= LEAST
-            grams, where = grams[seen], where[seen]
+            place = np.full(len(counts), -1)
+            place[at] = np.arange(len(at))
+            grams = np.flatnonzero((place >= 0) & (counts >= LEAST))
+            where = place[grams]
             context, shorter[grams] = below[where - 1], below[where]
             found[grams] = (counts[grams] - DISCOUNT + mass[context] * found[shorter[grams]]) / times[context]
         with np.errstate(divide="ignore"):  # contexts that end a text are never left
             self.arcs, self.failures = memoryview(np.log10(found)), memoryview(np.log10(mass / times))
-        self.seen, self.shorter = memoryview(counts >= LEAST), memoryview(shorter)
+        self.seen, self.shorter = (counts >= LEAST).tobytes(), memoryview(shorter)
 
     def score(self, start: int, stop: int) -> float:
         """Follow the tokens from left to right and add up the log10 weights of all arcs taken."""
         arcs, failures, seen, shorter = self.arcs, self.failures, self.seen, self.shorter
         total, state, depth = 0.0, 0, 0
         for grams in zip(*(at[start:stop].tolist() for at in self.at)):
-            while depth and not seen[grams[depth]]:
+            gram = grams[depth]
+            while depth and not seen[gram]:
                 total += failures[state]
                 state = shorter[state]
                 depth -= 1
-            total += arcs[grams[depth]]
-            depth = min(depth + 1, ORDER - 1) if seen[grams[depth]] else 0
-            state = grams[depth - 1] if depth else 0
+                gram = grams[depth]
+            total += arcs[gram]
+            if depth == ORDER - 1:
+                state = shorter[gram]
+            elif depth or seen[gram]:
+                state = gram
+                depth += 1
         return total
 
 
