@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -196,3 +197,18 @@ def test_merging_files_one_by_one_equals_a_rebuild(spark, scratch):
     assert sorted((r.id_caso, r.version, r.archivo) for r in history.collect()) == [
         ("1", 1, "a"), ("1", 2, "c"), ("1", 3, "b"), ("1", 4, "b"), ("2", 1, "a"), ("3", 1, "c")
     ]
+
+
+def made_up_deliveries(spark, n):
+    """Invented reports of ``n`` files, each repeating one row of the file before; and their manifest."""
+    rows = [(str(k), f"m{k % 3}", f"f{i:02}.csv") for i in range(n) for k in (2 * i, 2 * i + 1, 2 * i + 2)]
+    reports = spark.createDataFrame(rows, "id_caso string, modalidad string, archivo string")
+    files = spark.createDataFrame([(i, f"f{i:02}.csv", datetime.datetime(2024, 1, i + 1)) for i in range(n)], "file_id long, archivo string, landed_at timestamp_ntz")
+    return reports, files
+
+
+def test_a_backlog_needs_few_incremental_runs(spark, scratch):
+    reports, files = made_up_deliveries(spark, 16)
+    lake = lineage.IncrementalSilver(spark, scratch)
+    assert lake.run_all(reports, files, max_files=2) == [1, 2, 3, 4]
+    assert sorted(int(r.id_caso) for r in lake.silver().collect()) == list(range(33))
