@@ -1,8 +1,8 @@
 """Streaming bronze: clean landed files into silver and keep summaries current.
 
-Every job reads a landing folder as a file stream, one landed file per
-micro-batch (``maxFilesPerTrigger=1``), and keeps its progress in a checkpoint
-folder, so a restarted query resumes after the last committed batch and never
+Every job reads a landing folder as a file stream, by default one landed file per
+micro-batch, or all files that have landed since the last one, which catches up with
+a backlog in few batches.  It keeps its progress in a checkpoint folder, so a restarted query resumes after the last committed batch and never
 loses or repeats a file.  Jobs whose state is a table (per-file reports, first
 report per case, the month counts with their watermark) write each batch's
 output under ``batch=<id>`` with overwrite, so a batch replayed after a failure
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,8 @@ from lakegate.sources.tables import read_table
 
 BATCH = "batch"
 WATERMARK_DAYS = 90
+# Each file of candidates is a micro-batch of its own, so files are few but fit one task.
+CANDIDATES_PER_FILE = 1_000_000
 
 
 def landed_stream(
@@ -35,15 +37,18 @@ def landed_stream(
     landing: str,
     schema: T.StructType,
     fmt: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     **options: object,
 ) -> DataFrame:
     """A stream of the rows of files landing under ``landing`` (a folder or glob).
 
+    A micro-batch takes ``files_per_batch`` files, or with None all that have landed.
     Rows get ``archivo``, the landed file's name, when the files do not carry it.
     For CSV landings pass the reader options (``header``, ``sep``, ``encoding``...).
     """
-    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format(fmt).schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     for key, value in options.items():
         reader = reader.option(key, value)
     df = reader.load(landing)
@@ -130,10 +135,11 @@ def start_first_report_per_case(
 
     Two chained streams, both on the JVM:
 
-    1. Each landed file (one micro-batch) is cleaned per row, joined with the
+    1. The landed files of a micro-batch are cleaned per row, joined with the
        static manifest, and reduced to one candidate row per case number: the
-       smallest cleaned row, NULL lowest (a combinable aggregate).  The
-       candidates of a batch are written as one file under ``<sink>_candidates``.
+       smallest cleaned row of the first file, NULL lowest (a combinable aggregate).
+       The candidates of a batch are written under ``<sink>_candidates``, in as
+       many files as their size asks for.
     2. A second stream reads the candidate files one per batch, in arrival
        order, and drops case numbers it has seen before with Spark's streaming
        deduplication, whose state store keeps every emitted key across restarts.
@@ -149,8 +155,9 @@ def start_first_report_per_case(
     def reduce(batch: DataFrame, batch_id: int) -> None:
         rows = cleaning.clean_rows(batch.select(*[quoted(c) for c in columns], inc.FILE_COLUMN), NULL_TOKENS, keep=(inc.FILE_COLUMN,))
         rows = inc.with_landing(rows.where(F.col("id_caso").isNotNull()), files)
+        parts = 1 + batch.count() // CANDIDATES_PER_FILE
         first = versions.first_by_key(rows, "id_caso", [F.col("landed_at"), F.col("file_id")], data, [inc.FILE_COLUMN])
-        first.select(*columns, inc.FILE_COLUMN).repartition(1).write.mode("overwrite").parquet(_batch_path(candidates, batch_id))
+        first.select(*columns, inc.FILE_COLUMN).repartition(parts, "id_caso").write.mode("overwrite").parquet(_batch_path(candidates, batch_id))
 
     q1 = stream.writeStream.foreachBatch(reduce).option("checkpointLocation", f"{checkpoint}/candidates").start()
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, inc.FILE_COLUMN]])
@@ -165,29 +172,37 @@ def start_first_report_per_case(
     return q1, q2
 
 
-def start_cases_by_month_watermark(stream: DataFrame, sink: str, checkpoint: str, delay_days: int = WATERMARK_DAYS) -> StreamingQuery:
-    """Count rows per incident month, dropping rows older than the watermark of the batch before.
+def start_cases_by_month_watermark(
+    stream: DataFrame, sink: str, checkpoint: str, delay_days: int = WATERMARK_DAYS, files: DataFrame | None = None
+) -> StreamingQuery:
+    """Count rows per incident month, dropping rows older than the watermark of the file before.
 
-    After every batch the watermark is the latest event time seen so far minus
+    After every file the watermark is the latest event time seen so far minus
     ``delay_days``; a row is late when its event time is before the watermark
-    left by the previous batch.  Each batch writes its month counts and its
-    latest event time; the watermark is re-derived from earlier batches' output,
-    so a restart continues exactly where it stopped.
+    left by the previous file.  Files of one micro-batch follow each other in the order
+    of the landing manifest ``files``, or by name without one.  Each batch writes its
+    month counts and its latest event time; the watermark is re-derived from earlier
+    batches' output, so a restart continues exactly where it stopped.
     """
     fh = F.trim(F.col("fecha_hecho"))
     event = F.coalesce(dates.iso_datetime(fh), dates.iso_date(fh).cast("timestamp_ntz"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_batches(spark, sink, before=batch_id)
+        earlier = read_batches(batch.sparkSession, sink, before=batch_id)
         latest = earlier.agg(F.max("_max_event")).first()[0] if earlier is not None else None
-        rows = batch.select(event.alias("_t")).where(F.col("_t").isNotNull())
-        if latest is not None:
-            mark = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_days} DAYS")
-            late = F.col("_t") < mark
-        else:
-            late = F.lit(False)
-        out = rows.groupBy(dates.month_label(F.col("_t")).alias("month")).agg(
+        so_far = F.lit(latest.isoformat(sep=" ") if latest is not None else None).cast("timestamp_ntz")
+        rows = batch.select(inc.FILE_COLUMN, event.alias("_t")).where(F.col("_t").isNotNull())
+        landed = rows.groupBy(inc.FILE_COLUMN).agg(F.max("_t").alias("_latest"))
+        order = [F.col(inc.FILE_COLUMN)]
+        if files is not None:
+            landed = inc.with_landing(landed, files)
+            order = [F.col("landed_at"), F.col("file_id"), *order]
+        # One row per file of the batch.
+        before = F.max("_latest").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        mark = F.greatest(before, so_far) - F.expr(f"INTERVAL {delay_days} DAYS")
+        marks = landed.select(inc.FILE_COLUMN, mark.alias("_mark"))
+        late = F.coalesce(F.col("_t") < F.col("_mark"), F.lit(False))
+        out = rows.join(F.broadcast(marks), inc.FILE_COLUMN).groupBy(dates.month_label(F.col("_t")).alias("month")).agg(
             F.count_if(~late).alias("accepted"), F.count_if(late).alias("dropped_late"), F.max("_t").alias("_max_event")
         )
         out.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
