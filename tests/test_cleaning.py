@@ -117,3 +117,11 @@ def test_gold_sums_to_silver_with_modality(spark, sf001):
     silver = inc.silver(spark, sf001)
     total = gold.cases_by_modality(silver).agg(F.sum("total_casos")).first()[0]
     assert total == silver.where(F.col("modalidad").isNotNull()).count()
+
+
+def test_dedup_compares_rows_only_after_they_are_dealt_out(spark, capsys):
+    df = spark.createDataFrame([("a", None), ("a", None), ("a", "")], "x string, y string")
+    cleaning.dedup_rows(df).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+    assert cleaning.dedup_rows(df).count() == 2
