@@ -2,16 +2,17 @@
 
 Every job reads a landing folder as a file stream, by default one landed file per
 micro-batch, or all files that have landed since the last one, which catches up with
-a backlog in few batches.  It keeps its progress in a checkpoint folder, so a restarted query resumes after the last committed batch and never
-loses or repeats a file.  Jobs whose state is a table (per-file reports, first
-report per case, the month counts with their watermark) write each batch's
-output under ``batch=<id>`` with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it.
+a backlog in few batches.  It keeps its progress in a checkpoint folder, so a
+restarted query resumes after the last committed batch and never loses or repeats a
+file.  What a job remembers is a table.  Counts and reports are written under
+``batch=<id>`` with overwrite, so a batch replayed after a failure replaces its own
+output instead of adding to it; rows that are emitted once (silver, first reports)
+are added only while their key is not there yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from lakegate.functions import dates
-from lakegate.functions.text import NULL_TOKENS
+from lakegate.functions.text import NULL_TOKENS, clean_text
 from lakegate.operators import cleaning, quality, versions
 from lakegate.operators.cleaning import quoted
 from lakegate.plans import incidents as inc
@@ -28,8 +29,8 @@ from lakegate.sources.tables import read_table
 
 BATCH = "batch"
 WATERMARK_DAYS = 90
-# Each file of candidates is a micro-batch of its own, so files are few but fit one task.
-CANDIDATES_PER_FILE = 1_000_000
+DIGEST, PLACE = "_digest", "_place"
+UNLISTED = 1 << 40  # place of files that the manifest lacks: after all others
 
 
 def landed_stream(
@@ -57,41 +58,91 @@ def landed_stream(
     return df
 
 
-def clean_stream(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Streaming silver rows: a raw row equal to an earlier one is dropped, the rest cleaned.
+class Chain(tuple):
+    """Streams of which each reads what the one before it wrote; handled like a single query."""
 
-    The deduplication keeps a digest of every distinct raw row seen in its state
-    (no watermark: an exact copy arriving years later is still dropped).  For
-    very large histories use the RocksDB state store provider.
+    def processAllAvailable(self) -> None:
+        for query in self:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
+
+def _start_once_per_key(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], key: str, columns: Sequence[str], sink: str, checkpoint: str
+) -> Chain:
+    """Append the rows that ``reduce`` makes of each micro-batch to a Parquet sink, every ``key`` once for ever.
+
+    ``reduce`` gives one row per key.  A first stream appends those whose key is new
+    under ``<sink>_new``, which is also its memory: a batch replayed after a stop finds
+    the keys that it had already written there and adds only the others.  A second
+    stream copies ``columns`` of these rows into the sink.  Only the column of keys is
+    read again for each batch, so the memory may grow far beyond what tasks can hold.
     """
-    raw = stream.select(*[quoted(c) for c in columns], versions.fingerprint(columns).alias("_fp")).dropDuplicates(["_fp"]).drop("_fp")
-    return cleaning.normalize_names(cleaning.drop_empty_rows(cleaning.clean_cells(raw, NULL_TOKENS)))
-
-
-def start_silver(stream: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> StreamingQuery:
-    """Append cleaned, deduplicated rows to a Parquet silver sink (exactly once)."""
-    return (
-        clean_stream(stream, columns)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .start(sink)
-    )
+    new, spark = f"{sink.rstrip('/')}_new", stream.sparkSession
 
+    def publish(batch: DataFrame, _: int) -> None:
+        rows = reduce(batch)
+        try:
+            rows = rows.join(read_table(batch.sparkSession, new).select(key), key, "left_anti")
+        except AnalysisException:  # nothing written yet
+            pass
+        rows.write.mode("append").parquet(new)
 
-def start_cases_by_modality(stream: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> StreamingQuery:
-    """Keep the cases-per-modality table current; each batch writes the (small) table anew.
+    first = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/new").start()
+    copied = spark.readStream.schema(cleaning.text_schema(columns)).parquet(f"{new}/*.parquet")
+    second = copied.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/sink").start(sink)
+    return Chain((first, second))
 
-    Read it with ``newest_batch``; earlier versions stay, so readers never find it missing.
+
+def start_silver(stream: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> Chain:
+    """Append cleaned rows to a Parquet silver sink (exactly once).
+
+    A raw row equal to an earlier one is dropped, however long ago that one came.
     """
-    counts = clean_stream(stream, columns).where(F.col("modalidad").isNotNull()).groupBy("modalidad").agg(
-        F.count(F.lit(1)).alias("total_casos")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+    def clean(batch: DataFrame) -> DataFrame:
+        raw = batch.select(*[quoted(c) for c in columns], versions.fingerprint(columns).alias(DIGEST))
+        rows = cleaning.drop_empty_rows(cleaning.clean_cells(raw, NULL_TOKENS, columns), columns)
+        return cleaning.normalize_names(rows).repartition(DIGEST).dropDuplicates()
 
-    return counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint).start()
+    return _start_once_per_key(stream, clean, DIGEST, [cleaning.normalized_name(c) for c in columns], sink, checkpoint)
+
+
+def start_cases_by_modality(stream: DataFrame, files: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep the cases-per-modality table current: a new version of the (small) table after every landed file.
+
+    Files of one micro-batch follow each other in the order of the landing manifest
+    ``files``, and a row counts for the first file that holds it.  The digests of
+    counted rows stay under ``<sink>_rows``.  Read the table with ``newest_counts``.
+    """
+    counted = f"{sink.rstrip('/')}_rows"
+    order = Window.orderBy("landed_at", "file_id")  # one row per landed file
+    places = files.select(inc.FILE_COLUMN, F.row_number().over(order).cast("long").alias(PLACE))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        placed = batch.join(places, inc.FILE_COLUMN, "left").withColumn(PLACE, F.coalesce(PLACE, F.lit(UNLISTED)))
+        rows = placed.select(PLACE, clean_text(F.col("modalidad")).alias("modalidad"), versions.fingerprint(columns).alias(DIGEST))
+        rows = rows.where("modalidad is not null").groupBy(DIGEST, "modalidad").agg(F.min(PLACE).alias(PLACE))
+        seen = read_batches(spark, counted, before=batch_id)
+        if seen is not None:
+            rows = rows.join(seen.select(DIGEST), DIGEST, "left_anti")
+        rows.write.mode("overwrite").parquet(_batch_path(counted, batch_id))
+
+        changes = read_table(spark, _batch_path(counted, batch_id)).groupBy(PLACE, "modalidad").agg(F.count(F.lit(1)).alias("n"))
+        before = newest_counts(spark, sink, before=batch_id)
+        if before is not None:
+            changes = changes.unionByName(before.select(F.lit(0).cast("long").alias(PLACE), "modalidad", F.col("total_casos").alias("n")))
+        every = changes.select("modalidad").distinct().crossJoin(placed.select(PLACE).distinct())
+        so_far = Window.partitionBy("modalidad").orderBy(PLACE)
+        totals = every.withColumn("n", F.lit(0).cast("long")).unionByName(changes).groupBy(PLACE, "modalidad").agg(F.sum("n").alias("n"))
+        totals = totals.select(PLACE, "modalidad", F.sum("n").over(so_far).alias("total_casos")).where((F.col(PLACE) > 0) & (F.col("total_casos") > 0))
+        totals.coalesce(1).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+
+    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).start()
 
 
 def _batch_path(sink: str, batch_id: int) -> str:
@@ -109,10 +160,13 @@ def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> D
     return df
 
 
-def newest_batch(spark: SparkSession, sink: str) -> DataFrame:
-    """The output of the newest batch under ``sink``."""
-    batches = read_table(spark, sink)
-    return batches.where(F.col(BATCH) == batches.agg(F.max(BATCH)).first()[0]).drop(BATCH)
+def newest_counts(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
+    """The cases-per-modality table under ``sink`` after the newest file (of the batches before ``before``)."""
+    versions_so_far = read_batches(spark, sink, before)
+    if versions_so_far is None:
+        return None
+    newest = versions_so_far.agg(F.max(F.struct(BATCH, PLACE)).alias("v")).select("v.*").first()
+    return versions_so_far.where((F.col(BATCH) == newest[0]) & (F.col(PLACE) == newest[1])).select("modalidad", "total_casos")
 
 
 def start_quality_per_file(
@@ -128,48 +182,22 @@ def start_quality_per_file(
     return stream.writeStream.foreachBatch(evaluate).option("checkpointLocation", checkpoint).start()
 
 
-def start_first_report_per_case(
-    stream: DataFrame, files: DataFrame, columns: Sequence[str], sink: str, checkpoint: str
-) -> tuple[StreamingQuery, StreamingQuery]:
+def start_first_report_per_case(stream: DataFrame, files: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> Chain:
     """Emit every case number once, with its first report; seen keys never expire.
 
-    Two chained streams, both on the JVM:
-
-    1. The landed files of a micro-batch are cleaned per row, joined with the
-       static manifest, and reduced to one candidate row per case number: the
-       smallest cleaned row of the first file, NULL lowest (a combinable aggregate).
-       The candidates of a batch are written under ``<sink>_candidates``, in as
-       many files as their size asks for.
-    2. A second stream reads the candidate files one per batch, in arrival
-       order, and drops case numbers it has seen before with Spark's streaming
-       deduplication, whose state store keeps every emitted key across restarts.
-       Each batch therefore costs in proportion to its own rows, however long
-       the history is.  A candidate file rewritten by a replayed batch only
-       repeats keys the state already holds.
-
-    Returns both queries; process them in order.
+    The landed files of a micro-batch are cleaned per row and reduced to one row per
+    case number: the smallest cleaned row of the file that comes first in the landing
+    manifest ``files``, NULL lowest.
     """
     data = [c for c in columns if c != "id_caso"]
-    candidates = f"{sink.rstrip('/')}_candidates"
 
-    def reduce(batch: DataFrame, batch_id: int) -> None:
+    def reduce(batch: DataFrame) -> DataFrame:
         rows = cleaning.clean_rows(batch.select(*[quoted(c) for c in columns], inc.FILE_COLUMN), NULL_TOKENS, keep=(inc.FILE_COLUMN,))
         rows = inc.with_landing(rows.where(F.col("id_caso").isNotNull()), files)
-        parts = 1 + batch.count() // CANDIDATES_PER_FILE
         first = versions.first_by_key(rows, "id_caso", [F.col("landed_at"), F.col("file_id")], data, [inc.FILE_COLUMN])
-        first.select(*columns, inc.FILE_COLUMN).repartition(parts, "id_caso").write.mode("overwrite").parquet(_batch_path(candidates, batch_id))
-
-    q1 = stream.writeStream.foreachBatch(reduce).option("checkpointLocation", f"{checkpoint}/candidates").start()
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, inc.FILE_COLUMN]])
-    spark = stream.sparkSession
-    picked = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{candidates}/{BATCH}=*/*.parquet")
-        .dropDuplicates(["id_caso"])
-    )
-    q2 = picked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/first").start(sink)
-    return q1, q2
+        return first.select(*columns, inc.FILE_COLUMN)
+
+    return _start_once_per_key(stream, reduce, "id_caso", [*columns, inc.FILE_COLUMN], sink, checkpoint)
 
 
 def start_cases_by_month_watermark(

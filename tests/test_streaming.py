@@ -21,3 +21,45 @@ def test_watermark_moves_file_by_file_within_a_batch(spark, scratch):
     query.stop()
     assert len(query.recentProgress) and streams.read_batches(spark, f"{scratch}/months").select(streams.BATCH).distinct().count() == 1
     assert {tuple(r) for r in streams.month_counts(spark, f"{scratch}/months").collect()} == {("2023-01", 1, 1), ("2024-01", 2, 0)}
+
+
+def land(spark, folder, rows):
+    spark.createDataFrame(rows, "id_caso string, modalidad string, archivo string").write.mode("append").parquet(folder)
+
+
+def manifest_of(spark, names):
+    days = [(i, name, datetime.datetime(2024, 1, i + 1)) for i, name in enumerate(names)]
+    return spark.createDataFrame(days, "file_id long, archivo string, landed_at timestamp_ntz")
+
+
+def test_counts_have_a_version_for_every_file_of_a_batch(spark, scratch):
+    # Made-up deliveries: "a" lands after "b", and repeats one of its rows.
+    files, columns = manifest_of(spark, ["b", "a", "c"]), ["id_caso", "modalidad"]
+
+    def catch_up():
+        schema = spark.read.parquet(f"{scratch}/landing").schema
+        stream = streams.landed_stream(spark, f"{scratch}/landing/*.parquet", schema, files_per_batch=None)
+        query = streams.start_cases_by_modality(stream, files, columns, f"{scratch}/gold", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+
+    land(spark, f"{scratch}/landing", [("1", "x", "b"), ("1", "x", "a"), ("2", "x ", "a"), ("3", "NA", "a"), ("4", "y", "a")])
+    catch_up()
+    made = streams.read_batches(spark, f"{scratch}/gold")
+    assert {tuple(r) for r in made.select(streams.PLACE, "modalidad", "total_casos").collect()} == {(1, "x", 1), (2, "x", 2), (2, "y", 1)}
+    land(spark, f"{scratch}/landing", [("1", "x", "c"), ("5", "y", "c")])
+    catch_up()
+    assert {tuple(r) for r in streams.newest_counts(spark, f"{scratch}/gold").collect()} == {("x", 2), ("y", 2)}
+
+
+def test_silver_rows_come_once_even_if_a_batch_is_replayed(spark, scratch):
+    # Made-up reports; a new checkpoint makes the stream take all files again.
+    land(spark, f"{scratch}/landing", [("1", "x", "b"), ("1", "x", "a"), ("1", "x ", "a"), ("NA", None, "a")])
+    schema = spark.read.parquet(f"{scratch}/landing").schema
+    for attempt in ("first", "again"):
+        stream = streams.landed_stream(spark, f"{scratch}/landing/*.parquet", schema, files_per_batch=None)
+        chain = streams.start_silver(stream, ["id_caso", "modalidad"], f"{scratch}/silver", f"{scratch}/{attempt}")
+        chain.processAllAvailable()
+        chain.stop()
+        rows = spark.read.parquet(f"{scratch}/silver_new").select("id_caso", "modalidad").collect()
+        assert [tuple(r) for r in rows] == [("1", "x"), ("1", "x")]
