@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakegate.functions import dates, numbers, text
-from lakegate.operators import cleaning, geo, profiling, versions
+from lakegate.operators import cleaning, geo, profiling
 from lakegate.operators.cleaning import quoted
 from lakegate.plans import gold
 from lakegate.plans import incidents as inc
@@ -38,15 +38,13 @@ def null_token_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _copies(rows: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Distinct cleaned rows, per ``keep``: their raw rows (``_rows``), distinct raw rows (``_raw``), and whether they are ``_empty``.
 
-    Rows are compared by digests, so only these move.
+    Raw rows that are equal once cleaned are dealt to the same task, so both groupings need one shuffle.
     """
-    raw = rows.withColumn("_digest", versions.fingerprint(cols))
-    cleaned = cleaning.clean_rows(raw, keep=(*keep, "_digest"))
-    marked = cleaned.select(*keep, "_digest", versions.fingerprint(cols).alias("_clean"), cleaning.all_null(cols).alias("_empty"))
-    keys = [*keep, "_clean", "_empty"]
-    return marked.repartition("_clean").groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n")).groupBy(*keys).agg(
-        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_raw")
-    )
+    cells = [quoted(c) for c in cols]
+    dealt = rows.withColumn("_part", F.xxhash64(*[text.clean_text(c) for c in cells])).repartition("_part")
+    raw = dealt.groupBy("_part", *keep, *cells).agg(F.count(F.lit(1)).alias("_n"))
+    cleaned = cleaning.clean_rows(raw, keep=("_part", *keep, "_n")).groupBy("_part", *keep, *cells)
+    return cleaned.agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_raw")).withColumn("_empty", cleaning.all_null(cols))
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

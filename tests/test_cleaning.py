@@ -125,3 +125,14 @@ def test_dedup_compares_rows_only_after_they_are_dealt_out(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
     assert cleaning.dedup_rows(df).count() == 2
+
+
+def test_raw_and_cleaned_copies_are_counted_with_one_shuffle(spark, capsys):
+    from lakegate.plans import audits
+
+    rows = spark.createDataFrame([("1", "x"), ("1", "x"), ("1", "x "), ("NA", None), (None, "1")], "a string, b string")
+    copies = audits._copies(rows, ["a", "b"])
+    copies.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    got = {(r.a, r.b): (r._rows, r._raw, r._empty) for r in copies.collect()}
+    assert got == {("1", "x"): (3, 2, False), (None, None): (1, 1, True), (None, "1"): (1, 1, False)}
