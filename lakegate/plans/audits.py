@@ -117,7 +117,7 @@ def dedup_order_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Filled cells, distinct values and text lengths of every silver column."""
-    return profiling.column_profile(inc.silver_or(spark, tables_dir, silver_df))
+    return profiling.column_profile(inc.whole_silver_or(spark, tables_dir, silver_df))
 
 
 def value_frequency_top10(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
@@ -226,7 +226,7 @@ def file_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_consistency_check(spark: SparkSession, tables_dir: str, root: str | None = None, silver_df: DataFrame | None = None) -> DataFrame:
     """Publish silver and gold, read the written gold back and check it against that silver."""
     root = root or fresh_dir(spark, "consistency")
-    write_table(inc.silver_or(spark, tables_dir, silver_df), f"{root}/silver")
+    write_table(inc.whole_silver_or(spark, tables_dir, silver_df), f"{root}/silver")
     silver_df = read_table(spark, f"{root}/silver")
     paths = {t: f"{root}/{t}" for t in (inc.GOLD_CASES, inc.GOLD_AGE)}
     gold.write_gold(spark, silver_df, paths)
@@ -247,7 +247,7 @@ def gold_consistency_check(spark: SparkSession, tables_dir: str, root: str | Non
 
 def mojibake_repair(spark: SparkSession, tables_dir: str, silver_df: DataFrame | None = None) -> DataFrame:
     """Silver with Latin-1 mis-decoded UTF-8 pairs ('Ã³') repaired in every text cell."""
-    s = inc.silver_or(spark, tables_dir, silver_df)
+    s = inc.whole_silver_or(spark, tables_dir, silver_df)
     return s.select(*[text.repair_mojibake(quoted(c)).alias(c) for c in s.columns])
 
 

@@ -136,3 +136,19 @@ def test_raw_and_cleaned_copies_are_counted_with_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
     got = {(r.a, r.b): (r._rows, r._raw, r._empty) for r in copies.collect()}
     assert got == {("1", "x"): (3, 2, False), (None, None): (1, 1, True), (None, "1"): (1, 1, False)}
+
+
+def test_rows_for_readers_equal_silver_and_move_only_what_is_read(golden, capsys):
+    whole, read = cleaning.clean(golden), cleaning.clean_for_reading(golden)
+    assert read.columns == whole.columns
+    assert read.exceptAll(whole).count() == 0 and whole.exceptAll(read).count() == 0
+    read.groupBy("sexo").count().explain("formatted")
+    plan = capsys.readouterr().out
+    moved = plan[plan.index("Exchange\nInput") :].splitlines()[1]
+    assert "SEXO#" in moved and not any(f"{c}#" in moved for c in golden.columns if c != "SEXO")
+
+
+def test_fingerprint_tells_null_empty_and_shifted_text_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    df = spark.createDataFrame(rows * 2, "x string, y string")
+    assert df.select(cleaning.fingerprint(["x", "y"]).alias("f")).distinct().count() == len(rows)
