@@ -212,3 +212,11 @@ def test_a_backlog_needs_few_incremental_runs(spark, scratch):
     lake = lineage.IncrementalSilver(spark, scratch)
     assert lake.run_all(reports, files, max_files=2) == [1, 2, 3, 4]
     assert sorted(int(r.id_caso) for r in lake.silver().collect()) == list(range(33))
+
+
+def test_silver_by_month_moves_rows_once(spark, sf001, capsys):
+    rows = silver.silver_dealt_by_month(inc.bronze(spark, sf001))
+    rows.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    whole = silver.with_month(inc.silver(spark, sf001))
+    assert rows.exceptAll(whole).count() == 0 and whole.exceptAll(rows).count() == 0
