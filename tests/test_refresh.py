@@ -220,3 +220,10 @@ def test_silver_by_month_moves_rows_once(spark, sf001, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
     whole = silver.with_month(inc.silver(spark, sf001))
     assert rows.exceptAll(whole).count() == 0 and whole.exceptAll(rows).count() == 0
+
+
+def test_a_backlog_can_be_caught_up_with_in_fewer_runs(spark, scratch):
+    reports, files = made_up_deliveries(spark, 16)
+    lake = lineage.IncrementalSilver(spark, scratch)
+    assert lake.run_all(reports, files, max_files=1, growth=3) == [1, 2, 3]
+    assert sum(r.total_casos for r in lake.gold_cases().collect()) == 33
