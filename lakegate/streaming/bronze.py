@@ -104,7 +104,7 @@ def start_silver(stream: DataFrame, columns: Sequence[str], sink: str, checkpoin
     """
 
     def clean(batch: DataFrame) -> DataFrame:
-        raw = batch.select(*[quoted(c) for c in columns], versions.fingerprint(columns).alias(DIGEST))
+        raw = batch.select(*[quoted(c) for c in columns], cleaning.fingerprint(columns).alias(DIGEST))
         rows = cleaning.drop_empty_rows(cleaning.clean_cells(raw, NULL_TOKENS, columns), columns)
         return cleaning.normalize_names(rows).repartition(DIGEST).dropDuplicates()
 
@@ -125,7 +125,7 @@ def start_cases_by_modality(stream: DataFrame, files: DataFrame, columns: Sequen
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         placed = batch.join(places, inc.FILE_COLUMN, "left").withColumn(PLACE, F.coalesce(PLACE, F.lit(UNLISTED)))
-        rows = placed.select(PLACE, clean_text(F.col("modalidad")).alias("modalidad"), versions.fingerprint(columns).alias(DIGEST))
+        rows = placed.select(PLACE, clean_text(F.col("modalidad")).alias("modalidad"), cleaning.fingerprint(columns).alias(DIGEST))
         rows = rows.where("modalidad is not null").groupBy(DIGEST, "modalidad").agg(F.min(PLACE).alias(PLACE))
         seen = read_batches(spark, counted, before=batch_id)
         if seen is not None:
