@@ -102,6 +102,14 @@ def test_components_brute_force(spark):
     assert got == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 9: 9}
 
 
+def test_size_estimate_of_a_long_component_stays_small(spark):
+    nodes = spark.range(40).select(F.col("id").alias("node"))
+    edges = nodes.select(F.col("node").alias("src"), F.explode(F.array(F.col("node") - 1, F.col("node") + 1)).alias("dst")).where("dst between 0 and 39")
+    found = models._components(edges, nodes)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 30
+    assert [tuple(r) for r in found.select("label").distinct().collect()] == [(0,)]
+
+
 def test_canonical_categories_merge_spellings(spark, sf001):
     rows = {r.canonical: r for r in audits.category_canonical_counts(spark, sf001).collect()}
     total = inc.silver(spark, sf001).where(F.col("modalidad").isNotNull()).count()
