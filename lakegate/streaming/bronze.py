@@ -78,10 +78,11 @@ def _start_once_per_key(
     ``reduce`` gives one row per key.  A first stream appends those whose key is new
     under ``<sink>_new``, which is also its memory: a batch replayed after a stop finds
     the keys that it had already written there and adds only the others.  A second
-    stream copies ``columns`` of these rows into the sink.  Only the column of keys is
+    stream copies ``columns`` of these rows into the sink; where ``key`` is one of them,
+    the sink itself is the memory and nothing is copied.  Only the column of keys is
     read again for each batch, so the memory may grow far beyond what tasks can hold.
     """
-    new, spark = f"{sink.rstrip('/')}_new", stream.sparkSession
+    new, spark = sink if key in columns else f"{sink.rstrip('/')}_new", stream.sparkSession
 
     def publish(batch: DataFrame, _: int) -> None:
         rows = reduce(batch)
@@ -92,6 +93,8 @@ def _start_once_per_key(
         rows.write.mode("append").parquet(new)
 
     first = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/new").start()
+    if key in columns:
+        return Chain((first,))
     copied = spark.readStream.schema(cleaning.text_schema(columns)).parquet(f"{new}/*.parquet")
     second = copied.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/sink").start(sink)
     return Chain((first, second))

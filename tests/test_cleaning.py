@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakegate.operators import cleaning
+from lakegate.operators import cleaning, partners
 from lakegate.plans import gold
 
 # A tiny bronze delivery, made up for the test: copies, padded copies, tokens,
@@ -152,3 +152,12 @@ def test_fingerprint_tells_null_empty_and_shifted_text_apart(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
     df = spark.createDataFrame(rows * 2, "x string, y string")
     assert df.select(cleaning.fingerprint(["x", "y"]).alias("f")).distinct().count() == len(rows)
+
+
+def test_only_rows_that_may_have_a_copy_are_moved(spark):
+    rows = [(str(i), None, "x") for i in range(500)] + [("1", None, "x"), ("2", None, "x"), (None, "1", "x"), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "`a.b` string, b string, c string")
+    copied, alone = partners.split_shared(df, F.xxhash64(*[cleaning.quoted(c) for c in df.columns]))
+    assert copied.count() < 20 and copied.count() + alone.count() == len(rows)
+    got = cleaning.dedup_stored_rows(df)
+    assert sorted(map(str, got.collect())) == sorted(map(str, df.distinct().collect()))
