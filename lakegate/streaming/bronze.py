@@ -175,14 +175,19 @@ def newest_counts(spark: SparkSession, sink: str, before: int | None = None) ->
 def start_quality_per_file(
     stream: DataFrame, suite: quality.Suite, columns: Sequence[str], sink: str, checkpoint: str
 ) -> StreamingQuery:
-    """Evaluate the suite on every landed file as it arrives; one report row per (file, rule)."""
+    """Evaluate the suite on every landed file as it arrives; one report row per (file, rule).
+
+    Columns that no rule reads are left out before the micro-batches are made, because a
+    batch decodes every column of its stream.
+    """
+    read = stream.select(inc.FILE_COLUMN, *[quoted(c) for c in quality.checked_columns(suite, columns)])
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
         report = quality.validate_by(batch, [inc.FILE_COLUMN], suite, list(columns))
         out = report.select(inc.FILE_COLUMN, "rule_id", "evaluated", "unexpected", "unparseable", "success")
         out.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
 
-    return stream.writeStream.foreachBatch(evaluate).option("checkpointLocation", checkpoint).start()
+    return read.writeStream.foreachBatch(evaluate).option("checkpointLocation", checkpoint).start()
 
 
 def start_first_report_per_case(stream: DataFrame, files: DataFrame, columns: Sequence[str], sink: str, checkpoint: str) -> Chain:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from lakegate.operators import quality
 from lakegate.streaming import bronze as streams
 
 
@@ -63,3 +64,20 @@ def test_silver_rows_come_once_even_if_a_batch_is_replayed(spark, scratch):
         chain.stop()
         rows = spark.read.parquet(f"{scratch}/silver_new").select("id_caso", "modalidad").collect()
         assert [tuple(r) for r in rows] == [("1", "x"), ("1", "x")]
+
+
+def test_quality_stream_reads_only_checked_columns(spark, scratch, monkeypatch):
+    # Made-up reports; no rule reads "modalidad", but the suite wants the column to exist.
+    land(spark, f"{scratch}/landing", [("1", "x", "a"), (None, "x", "a"), ("2", None, "b")])
+    rules = (quality.Rule(1, "not_null", "id_caso"), quality.Rule(2, "columns", required=("id_caso", "modalidad"), exact=True), quality.Rule(3, "row_count", min_value=2))
+    validate_by, seen = quality.validate_by, []
+    monkeypatch.setattr(quality, "validate_by", lambda batch, *args: seen.append(batch.columns) or validate_by(batch, *args))
+    stream = streams.landed_stream(spark, f"{scratch}/landing/*.parquet", spark.read.parquet(f"{scratch}/landing").schema, files_per_batch=None)
+    query = streams.start_quality_per_file(stream, quality.Suite("s", rules), ["id_caso", "modalidad"], f"{scratch}/reports", f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert seen == [["archivo", "id_caso"]]
+    got = streams.read_batches(spark, f"{scratch}/reports").select("archivo", "rule_id", "evaluated", "unexpected", "success").collect()
+    assert {tuple(r) for r in got} == {
+        ("a", 1, 2, 1, False), ("a", 2, 2, 0, True), ("a", 3, 2, 0, True), ("b", 1, 1, 0, True), ("b", 2, 2, 0, True), ("b", 3, 1, 1, False)
+    }
