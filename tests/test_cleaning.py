@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakegate.operators import cleaning, partners
-from lakegate.plans import gold
+from lakegate.plans import gold, silver
 
 # A tiny bronze delivery, made up for the test: copies, padded copies, tokens,
 # junk ages and an all-token row.
@@ -161,3 +161,10 @@ def test_only_rows_that_may_have_a_copy_are_moved(spark):
     assert copied.count() < 20 and copied.count() + alone.count() == len(rows)
     got = cleaning.dedup_stored_rows(df)
     assert sorted(map(str, got.collect())) == sorted(map(str, df.distinct().collect()))
+
+
+def test_neighbourhood_centres_weigh_places_by_their_cases(spark):
+    # Made-up places: three cases at one spot outweigh two others.
+    spots = [("1", 6.0, -75.0, 3), ("1", 7.0, -76.0, 1), ("1", 7.0, -77.0, 1), (None, 1.0, 1.0, 9)]
+    df = spark.createDataFrame(spots, "codigo_barrio string, lat double, lon double, n long")
+    assert [tuple(r) for r in silver.barrio_centres(df).collect()] == [("1", 6.0, -75.0)]
